@@ -4,6 +4,8 @@ import pytest
 
 from ledgerlake.plans import customers as C
 from ledgerlake.plans import orders as O
+from ledgerlake.plans import products as P
+from ledgerlake.plans import workforce as W
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -53,3 +55,40 @@ def test_report_matches_sql(spark, duck, data_root, dataset, fn, sql):
     source = f"{data_root}/{dataset}"
     df = fn(spark, source)
     assert_same_rows(df, duck(source), sql, ordered=fn in ORDERED)
+
+MORE_CASES = [
+    (P.products_sorted, P.PRODUCTS_SORTED_SQL),
+    (P.products_by_prefix, P.PRODUCTS_BY_PREFIX_SQL),
+    (P.discontinued_products_ordered, P.DISCONTINUED_PRODUCTS_ORDERED_SQL),
+    (P.order_product_names, P.ORDER_PRODUCT_NAMES_SQL),
+    (P.product_postal_codes, P.PRODUCT_POSTAL_CODES_SQL),
+    (P.products_shipped_to, P.PRODUCTS_SHIPPED_TO_SQL),
+    (P.vendor_product_categories, P.VENDOR_PRODUCT_CATEGORIES_SQL),
+    (P.products_never_ordered, P.PRODUCTS_NEVER_ORDERED_SQL),
+    (P.low_stock_unordered, P.LOW_STOCK_UNORDERED_SQL),
+    (P.revenue_by_product, P.REVENUE_BY_PRODUCT_SQL),
+    (P.products_per_vendor, P.PRODUCTS_PER_VENDOR_SQL),
+    (P.top_distinct_list_prices, P.TOP_DISTINCT_LIST_PRICES_SQL),
+    (P.restock_report, P.RESTOCK_REPORT_SQL),
+    (P.prime_series, P.PRIME_SERIES_SQL),
+    (W.manager_headcount, W.MANAGER_HEADCOUNT_SQL),
+    (W.managers_over_headcount, W.MANAGERS_OVER_HEADCOUNT_SQL),
+    (W.employee_supervisors, W.EMPLOYEE_SUPERVISORS_SQL),
+    (W.employees_by_name, W.EMPLOYEES_BY_NAME_SQL),
+    (W.headcount_share_by_title, W.HEADCOUNT_SHARE_BY_TITLE_SQL),
+    (W.classify_org_nodes, W.CLASSIFY_ORG_NODES_SQL),
+    (W.employees_outranked_by_manager, W.EMPLOYEES_OUTRANKED_BY_MANAGER_SQL),
+    (W.zero_stripped_pay_error, W.ZERO_STRIPPED_PAY_ERROR_SQL),
+    (W.swap_name_columns, W.SWAP_NAME_COLUMNS_SQL),
+    (W.ranked_pivot_names, W.RANKED_PIVOT_NAMES_SQL),
+]
+
+MORE_ORDERED = {P.products_sorted, P.revenue_by_product, P.products_per_vendor, W.employees_outranked_by_manager}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", MORE_CASES, ids=[f.__name__ for f, _ in MORE_CASES])
+def test_more_reports_match_sql(spark, duck, data_root, dataset, fn, sql):
+    source = f"{data_root}/{dataset}"
+    df = fn(spark, source)
+    assert_same_rows(df, duck(source), sql, ordered=fn in MORE_ORDERED)
