@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerlake.plans import analytics as A
 from ledgerlake.plans import customers as C
 from ledgerlake.plans import orders as O
 from ledgerlake.plans import products as P
@@ -92,3 +93,22 @@ def test_more_reports_match_sql(spark, duck, data_root, dataset, fn, sql):
     source = f"{data_root}/{dataset}"
     df = fn(spark, source)
     assert_same_rows(df, duck(source), sql, ordered=fn in MORE_ORDERED)
+
+
+ANALYTIC_CASES = [
+    (A.customer_order_islands, A.CUSTOMER_ORDER_ISLANDS_SQL),
+    (A.mutual_preference_pairs, A.MUTUAL_PREFERENCE_PAIRS_SQL),
+    (A.daily_streak_leaders, A.DAILY_STREAK_LEADERS_SQL),
+    (A.manhattan_extent, A.MANHATTAN_EXTENT_SQL),
+    (A.category_share_by_territory, A.CATEGORY_SHARE_BY_TERRITORY_SQL),
+    (A.monthly_cost_revenue_ratio, A.MONTHLY_COST_REVENUE_RATIO_SQL),
+    (A.monthly_weighted_price, A.MONTHLY_WEIGHTED_PRICE_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", ANALYTIC_CASES, ids=[f.__name__ for f, _ in ANALYTIC_CASES])
+def test_analytics_match_sql(spark, duck, data_root, dataset, fn, sql):
+    source = f"{data_root}/{dataset}"
+    df = fn(spark, source)
+    assert_same_rows(df, duck(source), sql, ordered=fn is A.customer_order_islands)
