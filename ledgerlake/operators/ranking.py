@@ -53,3 +53,45 @@ def rank_within_groups(
     return joined.withColumn(
         name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     ).drop("_part", "_opart", "_pos", "_first", "_offset", *aliases)
+
+
+def running_sum_within_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column | str],
+    value: str,
+    name: str = "running_sum",
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the group's rows up to and including
+    this one, in ``order_cols`` order (which must be total within a group).
+
+    Like ``rank_within_groups`` the rows are range-partitioned on the group
+    and order keys, so a hot group spans many partitions.  Each partition's
+    piece of a group gets its local running sum (a window over that piece
+    only) plus the totals of the group's pieces in earlier partitions.
+    """
+    keys = [F.col(c) for c in group_cols] + [
+        F.col(c) if isinstance(c, str) else c for c in order_cols
+    ]
+    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    placed = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    piece = Window.partitionBy("_part", *group_cols).orderBy(*orders).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    placed = placed.withColumn("_local", F.sum(value).over(piece))
+    aliases = [f"_g{i}" for i in range(len(group_cols))]
+    totals = placed.groupBy(
+        F.col("_part").alias("_opart"), *[F.col(c).alias(a) for c, a in zip(group_cols, aliases)]
+    ).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*aliases).orderBy("_opart").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.withColumn("_offset", F.sum("_t").over(before)).drop("_t")
+    cond = [F.col("_part") == F.col("_opart")] + [
+        F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)
+    ]
+    return (
+        placed.join(offsets, cond)
+        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+        .drop("_part", "_opart", "_local", "_offset", *aliases)
+    )
