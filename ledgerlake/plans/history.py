@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as H
-from ledgerlake.sources.catalog import Tables
+from ledgerlake.sources.catalog import Tables, table_glob
 from ledgerlake.sources.store import TableStore
+from ledgerlake.streaming.change_requests import run_change_request_stream
 
 KEY, SEQ, TS = "customer_id", "change_id", "changed_at"
 ATTRS = ["customer_name", "address"]
@@ -187,3 +188,26 @@ def current_subject_allotments(spark: SparkSession, source_dir: str) -> DataFram
 CURRENT_SUBJECT_ALLOTMENTS_SQL = (
     "SELECT student_id, subject_id, request_id FROM (" + SUBJECT_HISTORY_SQL + ") WHERE is_valid\n"
 )
+
+
+def stream_subject_change_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the request inbox as a stream into the stored history and return it.
+
+    The inbox is the dataset's request table; a rerun resumes from the
+    stream checkpoint and so applies nothing twice.
+    """
+    store = _store(spark, source_dir)
+    history = run_change_request_stream(
+        spark,
+        table_glob(source_dir, "subject_change_request"),
+        store,
+        store.path("_checkpoints/subject_change_request_stream"),
+    )
+    if history is None:
+        return spark.createDataFrame(
+            [], "request_id bigint, student_id bigint, subject_id string, is_valid boolean"
+        )
+    return history
+
+
+STREAM_SUBJECT_CHANGE_REQUESTS_SQL = SUBJECT_HISTORY_SQL

@@ -20,6 +20,15 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(source_dir: str, name: str) -> str:
+    """A glob matching exactly the table's file or folder.
+
+    File streams need a folder or a pattern rather than a single file path;
+    the one-letter character class keeps the pattern equal to the name.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
