@@ -75,31 +75,33 @@ def allocate_by_preference(
     )
 
     cutoffs = choices.select(option, F.col("prio").alias("cutoff")).where(F.lit(False))
-    bound = None
     rounds = 0
     while True:
         rounds += 1
         applied = _applications(choices, cutoffs, candidate, option, rank, capacity).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        counts = applied.groupBy(option).agg(
-            F.count(F.lit(1)).alias("_applicants"), F.max(capacity).alias(capacity)
-        )
-        over = counts.filter(F.col("_applicants") > F.col(capacity)).select(option, capacity)
-        over = over.checkpoint(eager=True)
-        if over.isEmpty():
-            applied.unpersist()
-            break
-        if bound is None:
-            bound = choices.count() + 1
-        if rounds > bound:
-            raise RuntimeError("allocation did not converge; cutoffs are not tightening")
+        # the capacity-th and (capacity+1)-th best applicants of each option: an option
+        # with the latter is over-subscribed and tightens to the former
         ranked = rank_within_groups(
-            applied.join(over.select(option), option, "left_semi"), [option], ["prio"], "_pos"
+            applied.select(option, capacity, "prio"), [option], ["prio"], "_rank"
         )
-        tightened = ranked.filter(F.col("_pos") == F.col(capacity)).select(
-            option, F.col("prio").alias("cutoff")
+        tightened = (
+            ranked.filter(F.col("_rank").between(F.col(capacity), F.col(capacity) + 1))
+            .groupBy(option)
+            .agg(
+                F.max("_rank").alias("_last"),
+                F.max(capacity).alias("_cap"),
+                F.min(F.struct("_rank", "prio"))["prio"].alias("cutoff"),
+            )
+            .filter(F.col("_last") > F.col("_cap"))
+            .select(option, "cutoff")
+            .checkpoint(eager=True)
         )
+        if tightened.isEmpty():
+            break
+        if rounds > 100 and rounds > choices.count() + 1:
+            raise RuntimeError("allocation did not converge; cutoffs are not tightening")
         cutoffs = (
             cutoffs.join(tightened.select(option), option, "left_anti")
             .unionByName(tightened)
@@ -107,9 +109,6 @@ def allocate_by_preference(
         )
         applied.unpersist()
 
-    applied = _applications(choices, cutoffs, candidate, option, rank, capacity).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
     allotments = applied.select(candidate, option, rank)
     unallocated = candidates.join(allotments.select(candidate), candidate, "left_anti")
     taken = allotments.groupBy(option).agg(F.count(F.lit(1)).alias("allotted"))

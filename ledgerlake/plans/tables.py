@@ -8,6 +8,7 @@ restart after a failure leaves the same tables as one clean run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -37,12 +38,14 @@ def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     store = TableStore.for_dataset(spark, source_dir, namespace="ledgerlake_raw")
     frames = {name: read_table_checked(spark, source_dir, name) for name in TABLE_NAMES}
+    # the tables are independent, so their write jobs run side by side
+    with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
+        stored = dict(zip(frames, pool.map(lambda item: store.overwrite(*item), frames.items())))
     counts = []
-    for name, df in frames.items():
-        stored = store.overwrite(name, df)
-        stored.createOrReplaceTempView(name)
+    for name, df in stored.items():
+        df.createOrReplaceTempView(name)
         counts.append(
-            stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
             )
         )
