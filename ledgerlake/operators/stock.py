@@ -17,6 +17,7 @@ batch forms replace row-by-row procedures:
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -74,23 +75,24 @@ def admit_against_stock(
         .select(seq, product, F.col(qty).cast(T.LongType()).alias("_q"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    state = start.select(product, F.lit(None).cast(pending.schema[seq].dataType).alias("_after"),
-                         F.col("_stock").alias("_left"))
-    accepted = pending.select(seq, product, "_q").where(F.lit(False))
-    rounds = 0
+    state = start.select(
+        product,
+        F.lit(None).cast(pending.schema[seq].dataType).alias("_after"),
+        F.col("_stock").alias("_left"),
+    )
+    rounds_summed: list[DataFrame] = []
     while True:
-        cands = (
-            pending.join(state, product)
-            .filter((F.col("_after").isNull() | (F.col(seq) > F.col("_after"))) & (F.col("_q") <= F.col("_left")))
+        cands = pending.join(state, product).filter(
+            (F.col("_after").isNull() | (F.col(seq) > F.col("_after")))
+            & (F.col("_q") <= F.col("_left"))
+        )
+        summed = running_sum_within_groups(cands, [product], [seq], "_q", "_cs").checkpoint(
+            eager=True
         )
-        summed = running_sum_within_groups(cands, [product], [seq], "_q", "_cs")
-        summed = summed.checkpoint(eager=True)
         if summed.isEmpty():
             break
-        rounds += 1
-        fits = summed.filter(F.col("_cs") <= F.col("_left"))
-        accepted = accepted.unionByName(fits.select(seq, product, "_q")).checkpoint(eager=True)
-        stops = (
+        rounds_summed.append(summed)
+        state = (
             summed.groupBy(product)
             .agg(
                 F.min(F.when(F.col("_cs") > F.col("_left"), F.col(seq))).alias("_stop"),
@@ -98,15 +100,22 @@ def admit_against_stock(
                 F.max("_left").alias("_left"),
             )
             .filter(F.col("_stop").isNotNull())
+            .select(
+                product,
+                F.col("_stop").alias("_after"),
+                (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"),
+            )
+            .checkpoint(eager=True)
         )
-        state = stops.select(
-            product,
-            F.col("_stop").alias("_after"),
-            (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"),
-        ).checkpoint(eager=True)
         if state.isEmpty():
             break
     pending.unpersist()
+    rounds = len(rounds_summed)
+    accepted = reduce(
+        DataFrame.unionByName,
+        [r.filter(F.col("_cs") <= F.col("_left")).select(seq, product, "_q") for r in rounds_summed],
+        pending.select(seq, product, "_q").where(F.lit(False)),
+    )
 
     judged = (
         requests.select(seq, product)
