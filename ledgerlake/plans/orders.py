@@ -147,11 +147,13 @@ def employee_orders_for_customer_range(
     customers = t.customer_account.filter(
         F.col("customer_code").between(low, high)
     ).select("customer_id")
+    per_customer = t.sales_order_header.groupBy("customer_id", "sales_person_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
-        t.sales_order_header.select("customer_id", "sales_person_id")
-        .join(customers, "customer_id", "left_semi")
+        per_customer.join(customers, "customer_id", "left_semi")
         .groupBy("sales_person_id")
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        .agg(F.sum("n").alias("order_count"))
     )
 
 
@@ -469,15 +471,19 @@ def geography_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "state_province_code",
         "city",
     )
+    # one row per (address, customer) with its distinct orders, so the address join
+    # and the distinct counts carry far fewer rows than the headers
+    per_address = t.sales_order_header.groupBy("bill_to_address_id", "customer_id").agg(
+        F.count_distinct("sales_order_id").alias("n")
+    )
     return (
-        t.sales_order_header.select("sales_order_id", "customer_id", "bill_to_address_id")
-        .join(geo, "bill_to_address_id")
+        per_address.join(geo, "bill_to_address_id")
         .groupBy("country_region_code")
         .agg(
             F.count_distinct("state_province_code").alias("states"),
             F.count_distinct("state_province_code", "city").alias("cities"),
             F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("sales_order_id").alias("orders"),
+            F.sum("n").alias("orders"),
         )
     )
 
@@ -512,14 +518,22 @@ def country_rollup_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     geo = t.address.select(F.col("address_id").alias("bill_to_address_id"), "country_region_name")
-    orders = t.sales_order_header.select("sales_order_id", "bill_to_address_id", "total_due").join(
-        geo, "bill_to_address_id"
+    per_address = (
+        t.sales_order_header.select("sales_order_id", "bill_to_address_id", "total_due")
+        .join(per_order_lines, "sales_order_id", "left")
+        .groupBy("bill_to_address_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("total_due").alias("total_due"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("units").alias("units"),
+        )
     )
     rolled = (
-        orders.join(per_order_lines, "sales_order_id", "left")
+        per_address.join(geo, "bill_to_address_id")
         .groupBy("country_region_name")
         .agg(
-            F.count(F.lit(1)).alias("order_count"),
+            F.sum("order_count").alias("order_count"),
             F.sum("total_due").cast(T.DecimalType(29, 4)).alias("total_due"),
             F.coalesce(F.sum("line_count"), F.lit(0)).cast(T.LongType()).alias("line_count"),
             F.coalesce(F.sum("units"), F.lit(0)).cast(T.LongType()).alias("units"),

@@ -69,6 +69,7 @@ def discontinued_products_ordered(
         t.sales_order_detail.select("sales_order_id", "product_id")
         .join(orders, "sales_order_id", "left_semi")
         .select("product_id")
+        .distinct()
     )
     return (
         t.product_catalog.filter(F.col("discontinued_date").isNotNull())
@@ -186,8 +187,9 @@ WHERE list_bool_or([lower(v.vendor_name) = lower('Brenford Works 0001') FOR v IN
 def products_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on no order line."""
     t = Tables(spark, source_dir)
+    ordered = t.sales_order_detail.select("product_id").distinct()
     return t.product_catalog.select("product_id", "product_name").join(
-        t.sales_order_detail.select("product_id"), "product_id", "left_anti"
+        ordered, "product_id", "left_anti"
     )
 
 
