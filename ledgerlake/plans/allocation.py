@@ -62,3 +62,22 @@ def unallocated_students(spark: SparkSession, source_dir: str) -> DataFrame:
 def remaining_subject_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seats left per subject after the allocation, never below zero."""
     return _remaining(allocate_students(Tables(spark, source_dir)))
+
+
+def allocation_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per branch and section: students, how many got an elective, how many got their
+    first choice, and how many got none, under the GPA-priority allocation."""
+    t = Tables(spark, source_dir)
+    result = allocate_students(t)
+    got = result.allotments.select("student_id", "preference")
+    return (
+        t.student_application.select("student_id", "branch", "section")
+        .join(got, "student_id", "left")
+        .groupBy("branch", "section")
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            F.count("preference").alias("allotted"),
+            F.count(F.when(F.col("preference") == 1, True)).alias("first_choice"),
+            F.count(F.when(F.col("preference").isNull(), True)).alias("unallotted"),
+        )
+    )

@@ -83,3 +83,22 @@ def test_electives_match_model_on_tables(spark, data_root, dataset):
     for s, n in seats.items():
         taken = sum(1 for v in want.values() if v[0] == s)
         assert rem[s] == (taken, max(n - taken, 0))
+
+
+def test_allocation_by_branch_matches_model(spark, data_root):
+    source = f"{data_root}/odd"
+    apps = pq.read_table(f"{source}/student_application.parquet").to_pylist()
+    subj = pq.read_table(f"{source}/elective_subject.parquet").to_pylist()
+    want_alloc = model(
+        {a["student_id"]: a["gpa"] for a in apps},
+        {a["student_id"]: [(p["preference"], p["subject_id"]) for p in a["preferences"]] for a in apps},
+        {s["subject_id"]: s["max_seats"] for s in subj},
+    )
+    want = {}
+    for a in apps:
+        key = (a["branch"], a["section"])
+        s, al, fc, un = want.get(key, (0, 0, 0, 0))
+        got = want_alloc.get(a["student_id"])
+        want[key] = (s + 1, al + (got is not None), fc + (got is not None and got[1] == 1), un + (got is None))
+    rows = P.allocation_by_branch(spark, source).collect()
+    assert {(r.branch, r.section): (r.students, r.allotted, r.first_choice, r.unallotted) for r in rows} == want
