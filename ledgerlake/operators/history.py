@@ -21,13 +21,13 @@ from ledgerlake.operators.ranking import rank_within_groups
 
 
 def first_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
-    """The earliest change per key (type 0: the first change wins)."""
+    """The earliest change per key."""
     first = F.min(F.struct(F.col(seq), *[F.col(c) for c in cols])).alias("c")
     return changes.groupBy(key).agg(first).select(key, *[f"c.{c}" for c in cols], f"c.{seq}")
 
 
 def last_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
-    """The latest change per key (type 1: the last change wins)."""
+    """The latest change per key."""
     last = F.max(F.struct(F.col(seq), *[F.col(c) for c in cols])).alias("c")
     return changes.groupBy(key).agg(last).select(key, *[f"c.{c}" for c in cols], f"c.{seq}")
 
@@ -35,25 +35,24 @@ def last_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> Dat
 def with_neighbours(
     changes: DataFrame,
     key: str,
-    seq: str,
+    order: list[str],
     next_cols: dict[str, str] | None = None,
     prev_cols: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Each change with columns of the key's next and previous change in ``seq`` order.
+    """Each row with columns of the key's next and previous row in ``order``.
 
     ``next_cols``/``prev_cols`` map a source column to its output name.  A
-    boolean ``is_last`` marks the key's final change.  ``seq`` must be unique
+    boolean ``is_last`` marks the key's final row.  ``order`` must be unique
     per key.
     """
-    numbered = rank_within_groups(changes, [key], [seq], name="_version")
-    out = numbered
+    numbered = rank_within_groups(changes, [key], order, name="_version")
     nxt = numbered.select(
         key,
         (F.col("_version") - 1).alias("_version"),
         F.lit(False).alias("is_last"),
         *[F.col(src).alias(dst) for src, dst in (next_cols or {}).items()],
     )
-    out = out.join(nxt, [key, "_version"], "left").withColumn(
+    out = numbered.join(nxt, [key, "_version"], "left").withColumn(
         "is_last", F.coalesce("is_last", F.lit(True))
     )
     if prev_cols:
@@ -66,73 +65,185 @@ def with_neighbours(
     return out.drop("_version")
 
 
-def scd0(changes: DataFrame, key: str, seq: str, attrs: list[str]) -> DataFrame:
-    """Insert unseen keys from their first change and never update them."""
-    return first_per_key(changes, key, seq, attrs)
+def _stack(
+    changes: DataFrame, prior: DataFrame | None, cols: list[str], carried: list[str]
+) -> DataFrame:
+    """The batch's changes (``_origin`` 1) behind each key's prior current row (0).
 
+    ``carried`` columns exist only on prior rows and are NULL on changes.
+    """
+    batch = changes.select(
+        *cols, *[F.lit(None).alias(c) for c in carried], F.lit(1).alias("_origin")
+    )
+    if prior is None:
+        return batch
+    return prior.select(*cols, *carried, F.lit(0).alias("_origin")).unionByName(
+        batch, allowMissingColumns=False
+    )
 
-def scd1(changes: DataFrame, key: str, seq: str, attrs: list[str]) -> DataFrame:
-    """Overwrite (or insert) every attribute from each key's last change; NULLs overwrite."""
-    return last_per_key(changes, key, seq, attrs)
 
+def scd0(
+    changes: DataFrame, key: str, seq: str, attrs: list[str], dim: DataFrame | None = None
+) -> DataFrame:
+    """Insert unseen keys from their first change; existing rows never change."""
+    if dim is None:
+        return first_per_key(changes, key, seq, attrs)
+    fresh = changes.join(dim.select(key), key, "left_anti")
+    return dim.select(key, *attrs, seq).unionByName(first_per_key(fresh, key, seq, attrs))
 
-def scd2(
-    changes: DataFrame, key: str, seq: str, attrs: list[str], effective: str
+
+def scd1(
+    changes: DataFrame, key: str, seq: str, attrs: list[str], dim: DataFrame | None = None
 ) -> DataFrame:
-    """One version per change, valid from its ``effective`` time to the next change's.
+    """Overwrite (or insert) every attribute from each key's last change; NULLs overwrite."""
+    last = last_per_key(changes, key, seq, attrs)
+    if dim is None:
+        return last
+    kept = dim.select(key, *attrs, seq).join(last.select(key), key, "left_anti")
+    return kept.unionByName(last)
 
-    Adds ``start_ts``, ``end_ts`` (NULL for the open version) and
-    ``is_current``.  Ranges are half-open; a late change can end a version
-    before it starts, which is kept as recorded.
-    """
-    versions = with_neighbours(changes, key, seq, next_cols={effective: "end_ts"})
-    return versions.select(
+
+def _new_keys(rows: DataFrame, seq: str, surrogate: str, dim: DataFrame | None) -> DataFrame:
+    """Surrogate keys for new rows, continuing after the dimension's largest key."""
+    numbered = surrogate_keys(rows, [seq], "_n")
+    top = 0 if dim is None else (dim.agg(F.max(surrogate)).first()[0] or 0)
+    return numbered.withColumn(surrogate, F.lit(top) + F.col("_n")).drop("_n")
+
+
+def _versioned(
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    attrs: list[str],
+    effective: str,
+    dim: DataFrame | None,
+    surrogate: str | None,
+    tracked: str | None,
+) -> DataFrame:
+    """Shared body of types 2 and 6: close the open version, open one per change."""
+    previous = f"previous_{tracked}" if tracked else None
+    carried = ([surrogate] if surrogate and dim is not None else []) + (
+        [previous] if previous and dim is not None else []
+    )
+    prior = None
+    if dim is not None:
+        prior = dim.filter("is_current").withColumnRenamed("start_ts", effective)
+    stacked = _stack(changes, prior, [key, seq, *attrs, effective], carried)
+    versions = with_neighbours(
+        stacked,
+        key,
+        ["_origin", seq],
+        next_cols={effective: "end_ts"},
+        prev_cols={tracked: "_prev"} if tracked else None,
+    )
+    if previous:
+        stored = F.col(previous) if previous in carried else F.lit(None).cast("string")
+        versions = versions.withColumn(
+            previous, F.when(F.col("_origin") == 0, stored).otherwise(F.col("_prev"))
+        ).drop("_prev")
+    versions = versions.select(
         seq,
         key,
         *attrs,
+        *([previous] if previous else []),
         F.col(effective).alias("start_ts"),
         "end_ts",
         F.col("is_last").alias("is_current"),
+        *([surrogate] if surrogate and dim is not None else []),
+        "_origin",
     )
+    if surrogate:
+        fresh = _new_keys(versions.filter(F.col("_origin") == 1), seq, surrogate, dim)
+        if dim is None:
+            versions = fresh
+        else:
+            versions = versions.filter(F.col("_origin") == 0).unionByName(fresh)
+    versions = versions.drop("_origin")
+    if dim is None:
+        return versions
+    closed = dim.filter(~F.col("is_current")).select(*versions.columns)
+    return closed.unionByName(versions)
 
 
-def scd3(changes: DataFrame, key: str, seq: str, attrs: list[str], tracked: str) -> DataFrame:
-    """Current attributes per key plus the tracked column's value before the last change."""
-    versions = with_neighbours(changes, key, seq, prev_cols={tracked: f"previous_{tracked}"})
-    return versions.filter("is_last").select(key, *attrs, f"previous_{tracked}", seq)
+def scd2(
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    attrs: list[str],
+    effective: str,
+    dim: DataFrame | None = None,
+    surrogate: str | None = None,
+) -> DataFrame:
+    """One version per change, valid from its ``effective`` time to the next change's.
+
+    Columns: ``seq, key, attrs, start_ts, end_ts`` (NULL for the open version),
+    ``is_current`` and, with ``surrogate``, a key numbered in ``seq`` order after
+    the dimension's largest one.  With ``dim`` (an earlier result) its current
+    version is closed by the first change of its key.  Ranges are half-open; a
+    late change can end a version before it starts, which is kept as recorded.
+    """
+    return _versioned(changes, key, seq, attrs, effective, dim, surrogate, None)
+
+
+def scd3(
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    attrs: list[str],
+    tracked: str,
+    dim: DataFrame | None = None,
+) -> DataFrame:
+    """Current attributes per key plus the tracked column's value before the last change.
+
+    Keys without changes keep their stored row, previous value included.
+    """
+    previous = f"previous_{tracked}"
+    stacked = _stack(changes, dim, [key, seq, *attrs], [])
+    versions = with_neighbours(stacked, key, ["_origin", seq], prev_cols={tracked: previous})
+    changed = versions.filter(F.col("is_last") & (F.col("_origin") == 1)).select(
+        key, *attrs, previous, seq
+    )
+    if dim is None:
+        return changed
+    kept = dim.select(key, *attrs, previous, seq).join(changed.select(key), key, "left_anti")
+    return kept.unionByName(changed)
 
 
 def scd4(
-    changes: DataFrame, key: str, seq: str, attrs: list[str], effective: str
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    attrs: list[str],
+    effective: str,
+    dim: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(current, history): the last change per key, and every replaced version with
-    the time of the change that replaced it.  A first insert writes no history."""
-    current = last_per_key(changes, key, seq, attrs)
-    versions = with_neighbours(changes, key, seq, next_cols={effective: "replaced_at"})
+    """(current, history): the last change per key, and every version replaced by
+    this batch with the time of the change that replaced it.  A first insert
+    writes no history.  With ``dim`` (the current table) its rows are replaced
+    by their key's changes and join the history."""
+    current = scd1(changes, key, seq, attrs, dim)
+    prior = dim.withColumn(effective, F.lit(None).cast("timestamp_ntz")) if dim is not None else None
+    stacked = _stack(changes, prior, [key, seq, *attrs, effective], [])
+    versions = with_neighbours(stacked, key, ["_origin", seq], next_cols={effective: "replaced_at"})
     history = versions.filter(~F.col("is_last")).select(seq, key, *attrs, "replaced_at")
     return current, history
 
 
 def scd6(
-    changes: DataFrame, key: str, seq: str, attrs: list[str], tracked: str, effective: str
+    changes: DataFrame,
+    key: str,
+    seq: str,
+    attrs: list[str],
+    tracked: str,
+    effective: str,
+    dim: DataFrame | None = None,
+    surrogate: str | None = None,
 ) -> DataFrame:
-    """Type 2 versions that also carry the tracked value of the version they closed."""
-    versions = with_neighbours(
-        changes,
-        key,
-        seq,
-        next_cols={effective: "end_ts"},
-        prev_cols={tracked: f"previous_{tracked}"},
-    )
-    return versions.select(
-        seq,
-        key,
-        *attrs,
-        f"previous_{tracked}",
-        F.col(effective).alias("start_ts"),
-        "end_ts",
-        F.col("is_last").alias("is_current"),
-    )
+    """Type 2 versions that also carry the tracked value of the version they closed.
+
+    Older versions are never rewritten apart from closing the open one.
+    """
+    return _versioned(changes, key, seq, attrs, effective, dim, surrogate, tracked)
 
 
 def surrogate_keys(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:

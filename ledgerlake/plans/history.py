@@ -59,10 +59,10 @@ WHERE rn = 1
 
 def scd2_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2: one version per change with validity range and a current flag."""
-    versions = H.scd2(address_changes(Tables(spark, source_dir)), KEY, SEQ, ATTRS, TS)
-    dim = H.surrogate_keys(versions, [SEQ], "customer_key").select(
-        SEQ, "customer_key", KEY, *ATTRS, "start_ts", "end_ts", "is_current"
+    versions = H.scd2(
+        address_changes(Tables(spark, source_dir)), KEY, SEQ, ATTRS, TS, surrogate="customer_key"
     )
+    dim = versions.select(SEQ, "customer_key", KEY, *ATTRS, "start_ts", "end_ts", "is_current")
     return _store(spark, source_dir).overwrite("dim_customer_type2", dim)
 
 
@@ -110,8 +110,16 @@ WHERE nxt IS NOT NULL
 
 def scd6_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 6: type 2 versions, each carrying the address of the version it closed."""
-    versions = H.scd6(address_changes(Tables(spark, source_dir)), KEY, SEQ, ATTRS, "address", TS)
-    dim = H.surrogate_keys(versions, [SEQ], "customer_key").select(
+    versions = H.scd6(
+        address_changes(Tables(spark, source_dir)),
+        KEY,
+        SEQ,
+        ATTRS,
+        "address",
+        TS,
+        surrogate="customer_key",
+    )
+    dim = versions.select(
         SEQ, "customer_key", KEY, *ATTRS, "previous_address", "start_ts", "end_ts", "is_current"
     )
     return _store(spark, source_dir).overwrite("dim_customer_type6", dim)

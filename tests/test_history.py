@@ -94,3 +94,55 @@ def test_requests_p_q_q_p_on_current_p(spark):
     )
     ins = H.apply_change_requests(req, "student_id", "subject_id", "request_id", current=cur)
     assert sorted(tuple(r) for r in ins.collect()) == [(2, 1, "q"), (4, 1, "p")]
+
+
+def _split_run(spark, data_root, op, **kw):
+    """Apply the first half of the feed, then the rest on top of it."""
+    from pyspark.sql import functions as F
+
+    ch = spark.read.parquet(f"{data_root}/odd/customer_address_change.parquet").dropDuplicates(["change_id"])
+    cut = ch.approxQuantile("change_id", [0.5], 0.0)[0]
+    first, rest = ch.filter(F.col("change_id") <= cut), ch.filter(F.col("change_id") > cut)
+    attrs = ["customer_name", "address"]
+    once = op(ch, "customer_id", "change_id", attrs, **kw)
+    half = op(first, "customer_id", "change_id", attrs, **kw)
+    return once, half, rest, attrs
+
+
+@pytest.mark.parametrize("kind", ["scd0", "scd1", "scd3"])
+def test_overwriting_types_on_stored_dimension_equal_one_run(spark, data_root, kind):
+    op = getattr(H, kind)
+    kw = {"tracked": "address"} if kind == "scd3" else {}
+    once, half, rest, attrs = _split_run(spark, data_root, op, **kw)
+    both = op(rest, "customer_id", "change_id", attrs, dim=half, **kw)
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+@pytest.mark.parametrize("kind", ["scd2", "scd6"])
+def test_versioned_types_on_stored_dimension_equal_one_run(spark, data_root, kind):
+    op = getattr(H, kind)
+    kw = {"effective": "changed_at", "surrogate": "customer_key"}
+    if kind == "scd6":
+        kw["tracked"] = "address"
+    once, half, rest, attrs = _split_run(spark, data_root, op, **kw)
+    both = op(rest, "customer_id", "change_id", attrs, dim=half, **kw)
+    cols = once.columns
+    assert sorted(map(tuple, both.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, once.collect()), key=repr
+    )
+
+
+def test_type4_history_on_stored_table_equals_one_run(spark, data_root):
+    from pyspark.sql import functions as F
+
+    ch = spark.read.parquet(f"{data_root}/odd/customer_address_change.parquet").dropDuplicates(["change_id"])
+    cut = ch.approxQuantile("change_id", [0.5], 0.0)[0]
+    attrs = ["customer_name", "address"]
+    cur_once, hist_once = H.scd4(ch, "customer_id", "change_id", attrs, "changed_at")
+    cur_half, hist_half = H.scd4(ch.filter(F.col("change_id") <= cut), "customer_id", "change_id", attrs, "changed_at")
+    cur_both, hist_more = H.scd4(ch.filter(F.col("change_id") > cut), "customer_id", "change_id", attrs, "changed_at", dim=cur_half)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(cur_both) == rows(cur_once)
+    assert rows(hist_half.unionByName(hist_more)) == rows(hist_once)
