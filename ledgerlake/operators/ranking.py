@@ -1,13 +1,21 @@
-"""Row numbers within groups that stay balanced when one group is huge.
+"""Row numbers and running sums within groups that stay balanced when one group is huge.
 
 ``Window.partitionBy(g).orderBy(o)`` sends every row of a group to one task,
 so a group holding a third of the data becomes one third of the job on one
-core.  ``rank_within_groups`` gets the same numbers from a range-partitioned
-sort instead: Spark samples the sort keys and cuts even a single hot group
-into many partitions.  Each row's number is then its position inside its
-partition plus the number of rows of its group in all earlier partitions;
-those offsets come from a per-(partition, group) count table whose size is
-bounded by partitions + groups.
+core.  The operators here first count rows per group (an aggregation,
+combined map-side).  Groups above ``hot_group_rows`` rows - at most
+rows / hot_group_rows of them, which bounds the broadcast list of hot
+groups - are numbered from a range-partitioned sort instead: Spark samples
+the sort keys and cuts even a single hot group into many partitions.  Each
+row's number is its position inside its partition plus the number of rows
+of its group in all earlier partitions; those offsets come from a
+per-(partition, group) table whose size is bounded by partitions + groups.
+All other groups use the plain window, whose partitions the threshold
+bounds.  When no group is hot, adaptive execution drops the sorted branch
+as an empty relation.
+
+The threshold comes from the ``ledgerlake.hot_group_rows`` session setting
+(default 1,000,000 rows).
 """
 
 from __future__ import annotations
@@ -16,17 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within_groups(
+def _rank_by_range(
     df: DataFrame,
     group_cols: list[str],
     order_cols: list[Column | str],
-    name: str = "position",
+    name: str,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, 3, ... per group in ``order_cols`` order.
-
-    ``order_cols`` must make the order total within a group (end with a key),
-    so the numbering is deterministic and equals ``row_number()``.
-    """
     keys = [F.col(c) for c in group_cols] + [
         F.col(c) if isinstance(c, str) else c for c in order_cols
     ]
@@ -55,21 +58,16 @@ def rank_within_groups(
     ).drop("_part", "_opart", "_pos", "_first", "_offset", *aliases)
 
 
-def running_sum_within_groups(
+def _running_sum_by_range(
     df: DataFrame,
     group_cols: list[str],
     order_cols: list[Column | str],
     value: str,
-    name: str = "running_sum",
+    name: str,
 ) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the group's rows up to and including
-    this one, in ``order_cols`` order (which must be total within a group).
-
-    Like ``rank_within_groups`` the rows are range-partitioned on the group
-    and order keys, so a hot group spans many partitions.  Each partition's
-    piece of a group gets its local running sum (a window over that piece
-    only) plus the totals of the group's pieces in earlier partitions.
-    """
+    """Each range partition's piece of a group gets its local running sum (a
+    window over that piece only) plus the totals of the group's pieces in
+    earlier partitions."""
     keys = [F.col(c) for c in group_cols] + [
         F.col(c) if isinstance(c, str) else c for c in order_cols
     ]
@@ -95,3 +93,71 @@ def running_sum_within_groups(
         .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
         .drop("_part", "_opart", "_local", "_offset", *aliases)
     )
+
+
+HOT_GROUP_ROWS = 1_000_000
+
+
+def _hot_group_rows(df: DataFrame, hot_group_rows: int | None) -> int:
+    if hot_group_rows is not None:
+        return hot_group_rows
+    return int(df.sparkSession.conf.get("ledgerlake.hot_group_rows", str(HOT_GROUP_ROWS)))
+
+
+def _split_hot(
+    df: DataFrame, group_cols: list[str], hot_group_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """(rows of groups above the threshold, rows of all other groups)."""
+    aliases = [f"_h{i}" for i in range(len(group_cols))]
+    hot = (
+        df.groupBy(*group_cols)
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .filter(F.col("_size") > hot_group_rows)
+        .select(*[F.col(c).alias(a) for c, a in zip(group_cols, aliases)])
+    )
+    # at most rows / hot_group_rows groups can pass the filter
+    hot = F.broadcast(hot)
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)]
+    return df.join(hot, cond, "left_semi"), df.join(hot, cond, "left_anti")
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column | str],
+    name: str = "position",
+    hot_group_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, 3, ... per group in ``order_cols`` order.
+
+    ``order_cols`` must make the order total within a group (end with a key),
+    so the numbering is deterministic and equals ``row_number()``.  With no
+    group columns the whole frame is numbered through the sorted path.
+    """
+    if not group_cols:
+        return _rank_by_range(df, group_cols, order_cols, name)
+    hot, cold = _split_hot(df, group_cols, _hot_group_rows(df, hot_group_rows))
+    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    plain = cold.withColumn(
+        name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*orders)).cast("long")
+    )
+    return plain.unionByName(_rank_by_range(hot, group_cols, order_cols, name))
+
+
+def running_sum_within_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column | str],
+    value: str,
+    name: str = "running_sum",
+    hot_group_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the group's rows up to and including
+    this one, in ``order_cols`` order (which must be total within a group)."""
+    hot, cold = _split_hot(df, group_cols, _hot_group_rows(df, hot_group_rows))
+    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    upto = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    plain = cold.withColumn(name, F.sum(value).over(upto))
+    return plain.unionByName(_running_sum_by_range(hot, group_cols, order_cols, value, name))

@@ -50,8 +50,10 @@ def test_ties_gaps_and_closed_options(spark):
     assert got[4] == ("A", 1) and got[5] == ("B", 3) and got[6] == ("B", 4)
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_random_cases_match_model(spark, seed):
+@pytest.mark.parametrize("hot_rows", ["1000000", "4"])
+@pytest.mark.parametrize("seed", range(3))
+def test_random_cases_match_model(spark, seed, hot_rows):
+    spark.conf.set("ledgerlake.hot_group_rows", hot_rows)
     rng = random.Random(seed)
     subjects = [f"S{i}" for i in range(6)]
     seats = {s: rng.randint(0, 4) for s in subjects}
@@ -62,7 +64,10 @@ def test_random_cases_match_model(spark, seed):
         # the favourite subject sits among most students' first two choices
         chosen = rng.sample(subjects, k) if rng.random() < 0.5 else (["S0"] + rng.sample(subjects[1:], max(k - 1, 0)))[:k]
         prefs[s] = [(r + 1 + (r > 2 and rng.random() < 0.3), c) for r, c in enumerate(chosen)]
-    got, _ = run(spark, students, prefs, seats)
+    try:
+        got, _ = run(spark, students, prefs, seats)
+    finally:
+        spark.conf.unset("ledgerlake.hot_group_rows")
     assert got == model(students, prefs, seats)
 
 

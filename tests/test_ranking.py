@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.ranking import rank_within_groups, running_sum_within_groups
 
 
-@pytest.fixture(params=[0, 1, 2])
+@pytest.fixture(params=[0, 1])
 def hot_frame(spark, request):
     rng = random.Random(request.param)
     # one group holds most rows; a NULL group and singleton groups are included
@@ -18,20 +18,22 @@ def hot_frame(spark, request):
     return spark.createDataFrame(rows, "g int, s long, v int").repartition(7)
 
 
-def test_rank_equals_row_number(spark, hot_frame):
+@pytest.mark.parametrize("hot_rows", [None, 30, 0])
+def test_rank_equals_row_number(spark, hot_frame, hot_rows):
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        got = rank_within_groups(hot_frame, ["g"], ["s"], "pos")
+        got = rank_within_groups(hot_frame, ["g"], ["s"], "pos", hot_group_rows=hot_rows)
         want = hot_frame.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("s")))
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_running_sum_equals_window(spark, hot_frame):
+@pytest.mark.parametrize("hot_rows", [None, 30, 0])
+def test_running_sum_equals_window(spark, hot_frame, hot_rows):
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        got = running_sum_within_groups(hot_frame, ["g"], ["s"], "v", "cs")
+        got = running_sum_within_groups(hot_frame, ["g"], ["s"], "v", "cs", hot_group_rows=hot_rows)
         w = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         want = hot_frame.withColumn("cs", F.sum("v").over(w))
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

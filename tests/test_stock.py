@@ -41,13 +41,18 @@ def test_unknown_product_and_bad_quantities(spark):
     assert got == {1: (False, None), 2: (False, 3), 3: (False, 3), 4: (False, 3), 5: (True, 0)}
 
 
+@pytest.mark.parametrize("hot_rows", ["1000000", "10"])
 @pytest.mark.parametrize("seed", range(3))
-def test_random_batches(spark, seed):
+def test_random_batches(spark, seed, hot_rows):
     rng = random.Random(seed)
     # one product carries most of the requests
     reqs = [(i, rng.choice([1, 1, 1, 2, 3]), rng.choice([-1, 0, 1, 2, 3, 5, 8, 20])) for i in range(300)]
     stock = {1: 60, 2: 15}
-    got, _ = _admit(spark, reqs, stock)
+    spark.conf.set("ledgerlake.hot_group_rows", hot_rows)
+    try:
+        got, _ = _admit(spark, reqs, stock)
+    finally:
+        spark.conf.unset("ledgerlake.hot_group_rows")
     assert got == _model(reqs, stock)
 
 
