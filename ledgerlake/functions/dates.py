@@ -34,3 +34,20 @@ def sunday_week_of_year(c: Column | str) -> Column:
     d = _col(c)
     first_dow = F.dayofweek(F.trunc(d, "year"))
     return F.floor((F.dayofyear(d) + first_dow - 2) / 7).cast("int") + 1
+
+
+SQL_FUNCTIONS = {
+    "format_date_dashed": "date_format(d, 'MM-dd-yyyy')",
+    "format_date_compact": "date_format(d, 'yyyyMMdd')",
+    "sunday_week_of_year": "CAST(floor((dayofyear(d) + dayofweek(trunc(d, 'year')) - 2) / 7) AS INT) + 1",
+}
+
+
+def register_sql_functions(spark) -> None:
+    """Register the date helpers as session SQL functions of one date argument,
+    for use in ``spark.sql`` queries (for example ``format_date_dashed(order_date)``)."""
+    for name, body in SQL_FUNCTIONS.items():
+        returns = "INT" if name == "sunday_week_of_year" else "STRING"
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(d DATE) RETURNS {returns} RETURN {body}"
+        )

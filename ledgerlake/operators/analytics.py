@@ -35,10 +35,19 @@ def date_islands(df: DataFrame, keys: list[str], date_col: str) -> DataFrame:
     )
 
 
-def symmetric_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Distinct (x, y) with x <= y whose mirror (y, x) also occurs; (x, x) qualifies alone."""
-    pairs = df.select(F.col(x).alias("x"), F.col(y).alias("y")).distinct()
-    mirror = pairs.select(F.col("y").alias("x"), F.col("x").alias("y"))
+def symmetric_pairs(df: DataFrame, x: str, y: str, distinct_rows: bool = False) -> DataFrame:
+    """Distinct (x, y) with x <= y whose mirror (y, x) also occurs.
+
+    A pair (x, x) is its own mirror, so one row qualifies it; with
+    ``distinct_rows`` it needs two rows.
+    """
+    counted = df.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    pairs = counted.select("x", "y")
+    if distinct_rows:
+        pairs = counted.filter((F.col("x") != F.col("y")) | (F.col("n") > 1)).select("x", "y")
+    mirror = counted.select(F.col("y").alias("x"), F.col("x").alias("y"))
     return (
         pairs.filter(F.col("x") <= F.col("y"))
         .join(mirror, ["x", "y"], "left_semi")

@@ -383,8 +383,7 @@ def store_order_lines(t: Tables, product_filter=None) -> DataFrame:
 def customer_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store customers' order lines with the undiscounted amount quantity x price."""
     t = Tables(spark, source_dir)
-    v = store_order_lines(t)
-    return v.select(
+    v = store_order_lines(t).select(
         "sales_order_detail_id",
         "store_name",
         "sales_order_id",
@@ -394,6 +393,8 @@ def customer_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
         "unit_price",
         (F.col("order_qty") * F.col("unit_price")).alias("line_amount"),
     )
+    v.createOrReplaceTempView("customer_orders_view")
+    return v
 
 
 CUSTOMER_ORDERS_VIEW_SQL = """

@@ -112,3 +112,32 @@ def test_analytics_match_sql(spark, duck, data_root, dataset, fn, sql):
     source = f"{data_root}/{dataset}"
     df = fn(spark, source)
     assert_same_rows(df, duck(source), sql, ordered=fn is A.customer_order_islands)
+
+
+def test_sql_date_functions(spark):
+    import datetime as dt
+
+    from ledgerlake.functions.dates import register_sql_functions
+
+    register_sql_functions(spark)
+    spark.createDataFrame([(dt.date(2006, 11, 21),), (dt.date(2020, 1, 5),)], "d date").createOrReplaceTempView("days")
+    rows = spark.sql(
+        "SELECT format_date_dashed(d), format_date_compact(d), sunday_week_of_year(d) FROM days ORDER BY d"
+    ).collect()
+    assert [tuple(r) for r in rows] == [("11-21-2006", "20061121", 47), ("01-05-2020", "20200105", 2)]
+
+
+def test_symmetric_pairs_lone_and_repeated_self_pairs(spark):
+    from ledgerlake.operators.analytics import symmetric_pairs
+
+    df = spark.createDataFrame([(20, 20), (20, 20), (20, 21), (21, 20), (7, 7), (22, 23), (23, 22), (1, 2)], "x int, y int")
+    assert sorted(map(tuple, symmetric_pairs(df, "x", "y").collect())) == [(7, 7), (20, 20), (20, 21), (22, 23)]
+    strict = symmetric_pairs(df, "x", "y", distinct_rows=True)
+    assert sorted(map(tuple, strict.collect())) == [(20, 20), (20, 21), (22, 23)]
+
+
+def test_orders_without_fax_any_other_keeps_mixed_phone_owners(spark, data_root):
+    source = f"{data_root}/odd"
+    strict = {r.sales_order_id for r in C.orders_without_fax(spark, source).collect()}
+    loose = {r.sales_order_id for r in C.orders_without_fax(spark, source, any_other=True).collect()}
+    assert strict and loose - strict
