@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ranking import rank_within_groups
+from ledgerlake.session import ensure_checkpoint_dir
 
 
 def first_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
@@ -45,7 +46,10 @@ def with_neighbours(
     boolean ``is_last`` marks the key's final row.  ``order`` must be unique
     per key.
     """
-    numbered = rank_within_groups(changes, [key], order, name="_version")
+    ensure_checkpoint_dir(changes.sparkSession)
+    # the numbered rows feed three branches; materializing them keeps the plan
+    # (and the lineage) from repeating the numbering in each
+    numbered = rank_within_groups(changes, [key], order, name="_version").checkpoint(eager=True)
     nxt = numbered.select(
         key,
         (F.col("_version") - 1).alias("_version"),
@@ -82,6 +86,24 @@ def _stack(
     )
 
 
+def _drop_unchanged(stacked: DataFrame, key: str, seq: str, attrs: list[str]) -> DataFrame:
+    """Drop batch changes whose attributes all equal the key's previous row.
+
+    Comparing with the previous row is enough: a dropped change equals the
+    row before it, so the next change meets the same values either way.
+    """
+    prev = {a: f"_was_{a}" for a in attrs}
+    prev["_present"] = "_has_prev"
+    marked = with_neighbours(
+        stacked.withColumn("_present", F.lit(True)), key, ["_origin", seq], prev_cols=prev
+    )
+    same = F.lit(True)
+    for a in attrs:
+        same = same & F.col(a).eqNullSafe(F.col(prev[a]))
+    keep = (F.col("_origin") == 0) | F.col("_has_prev").isNull() | ~same
+    return marked.filter(keep).drop("is_last", "_present", *prev.values())
+
+
 def scd0(
     changes: DataFrame, key: str, seq: str, attrs: list[str], dim: DataFrame | None = None
 ) -> DataFrame:
@@ -119,6 +141,7 @@ def _versioned(
     dim: DataFrame | None,
     surrogate: str | None,
     tracked: str | None,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Shared body of types 2 and 6: close the open version, open one per change."""
     previous = f"previous_{tracked}" if tracked else None
@@ -129,6 +152,8 @@ def _versioned(
     if dim is not None:
         prior = dim.filter("is_current").withColumnRenamed("start_ts", effective)
     stacked = _stack(changes, prior, [key, seq, *attrs, effective], carried)
+    if skip_unchanged:
+        stacked = _drop_unchanged(stacked, key, seq, attrs)
     versions = with_neighbours(
         stacked,
         key,
@@ -173,6 +198,7 @@ def scd2(
     effective: str,
     dim: DataFrame | None = None,
     surrogate: str | None = None,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """One version per change, valid from its ``effective`` time to the next change's.
 
@@ -181,8 +207,9 @@ def scd2(
     the dimension's largest one.  With ``dim`` (an earlier result) its current
     version is closed by the first change of its key.  Ranges are half-open; a
     late change can end a version before it starts, which is kept as recorded.
+    A change is versioned even when nothing differs, unless ``skip_unchanged``.
     """
-    return _versioned(changes, key, seq, attrs, effective, dim, surrogate, None)
+    return _versioned(changes, key, seq, attrs, effective, dim, surrogate, None, skip_unchanged)
 
 
 def scd3(
@@ -192,13 +219,17 @@ def scd3(
     attrs: list[str],
     tracked: str,
     dim: DataFrame | None = None,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Current attributes per key plus the tracked column's value before the last change.
 
     Keys without changes keep their stored row, previous value included.
+    With ``skip_unchanged`` a change equal to the current values is ignored.
     """
     previous = f"previous_{tracked}"
     stacked = _stack(changes, dim, [key, seq, *attrs], [])
+    if skip_unchanged:
+        stacked = _drop_unchanged(stacked, key, seq, attrs)
     versions = with_neighbours(stacked, key, ["_origin", seq], prev_cols={tracked: previous})
     changed = versions.filter(F.col("is_last") & (F.col("_origin") == 1)).select(
         key, *attrs, previous, seq
@@ -216,14 +247,18 @@ def scd4(
     attrs: list[str],
     effective: str,
     dim: DataFrame | None = None,
+    skip_unchanged: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(current, history): the last change per key, and every version replaced by
     this batch with the time of the change that replaced it.  A first insert
     writes no history.  With ``dim`` (the current table) its rows are replaced
     by their key's changes and join the history."""
-    current = scd1(changes, key, seq, attrs, dim)
     prior = dim.withColumn(effective, F.lit(None).cast("timestamp_ntz")) if dim is not None else None
     stacked = _stack(changes, prior, [key, seq, *attrs, effective], [])
+    if skip_unchanged:
+        stacked = _drop_unchanged(stacked, key, seq, attrs)
+        changes = stacked.filter(F.col("_origin") == 1)
+    current = scd1(changes, key, seq, attrs, dim)
     versions = with_neighbours(stacked, key, ["_origin", seq], next_cols={effective: "replaced_at"})
     history = versions.filter(~F.col("is_last")).select(seq, key, *attrs, "replaced_at")
     return current, history
@@ -238,12 +273,15 @@ def scd6(
     effective: str,
     dim: DataFrame | None = None,
     surrogate: str | None = None,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Type 2 versions that also carry the tracked value of the version they closed.
 
     Older versions are never rewritten apart from closing the open one.
     """
-    return _versioned(changes, key, seq, attrs, effective, dim, surrogate, tracked)
+    return _versioned(
+        changes, key, seq, attrs, effective, dim, surrogate, tracked, skip_unchanged
+    )
 
 
 def surrogate_keys(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
@@ -272,7 +310,8 @@ def apply_change_requests(
     batch = requests.select(seq, key, value, F.lit(1).alias("_origin"))
     if current is not None:
         batch = batch.unionByName(current.select(seq, key, value, F.lit(0).alias("_origin")))
-    numbered = rank_within_groups(batch, [key], ["_origin", seq], name="_n")
+    ensure_checkpoint_dir(requests.sparkSession)
+    numbered = rank_within_groups(batch, [key], ["_origin", seq], name="_n").checkpoint(eager=True)
     prev = numbered.select(
         key, (F.col("_n") + 1).alias("_n"), F.col(value).alias("_prev")
     )

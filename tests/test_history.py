@@ -146,3 +146,26 @@ def test_type4_history_on_stored_table_equals_one_run(spark, data_root):
 
     assert rows(cur_both) == rows(cur_once)
     assert rows(hist_half.unionByName(hist_more)) == rows(hist_once)
+
+
+def test_skip_unchanged_records_only_real_changes(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, 7, "Ann", "p", t0),
+        (2, 7, "Ann", "p", t0),
+        (3, 7, "Ann", "q", t0),
+        (4, 7, "Ann", "q", t0),
+        (5, 7, None, "q", t0),
+        (6, 7, None, "q", t0),
+    ]
+    ch = _changes(spark, rows)
+    attrs = ["customer_name", "address"]
+    s2 = H.scd2(ch, "customer_id", "change_id", attrs, "changed_at", skip_unchanged=True)
+    assert sorted(r.change_id for r in s2.collect()) == [1, 3, 5]
+    s6 = H.scd6(ch, "customer_id", "change_id", attrs, "address", "changed_at", skip_unchanged=True)
+    assert sorted((r.change_id, r.previous_address) for r in s6.collect()) == [(1, None), (3, "p"), (5, "q")]
+    s3 = H.scd3(ch, "customer_id", "change_id", attrs, "address", skip_unchanged=True).collect()
+    assert [(r.address, r.previous_address, r.change_id) for r in s3] == [("q", "q", 5)]
+    cur, hist = H.scd4(ch, "customer_id", "change_id", attrs, "changed_at", skip_unchanged=True)
+    assert sorted(r.change_id for r in hist.collect()) == [1, 3]
+    assert [r.change_id for r in cur.collect()] == [5]
