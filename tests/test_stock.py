@@ -93,3 +93,34 @@ def test_cascade_keeps_other_and_null_children(spark):
 def test_cascade_delete_orders_matches_sql(spark, duck, data_root, dataset):
     source = f"{data_root}/{dataset}"
     assert_same_rows(M.cascade_delete_orders(spark, source), duck(source), M.CASCADE_DELETE_ORDERS_SQL)
+
+
+def test_admission_split_in_two_batches_equals_one(spark):
+    rng = random.Random(11)
+    reqs = [(i, rng.choice([1, 1, 2]), rng.choice([-2, 1, 2, 3, 7, 13])) for i in range(200)]
+    stock = {1: 90, 2: 30}
+    one, _ = _admit(spark, reqs, stock)
+    first, res = _admit(spark, reqs[:120], stock)
+    left = {r.product: r.stock for r in res.stock.collect()}
+    second, _ = _admit(spark, reqs[120:], left)
+    assert {**first, **second} == one
+
+
+def test_patches_split_in_two_batches_equal_one(spark):
+    rng = random.Random(5)
+    lines = spark.createDataFrame(
+        [(i, i % 9, i % 4, rng.randint(1, 9), float(rng.randint(1, 50)), 0.0) for i in range(60)],
+        "sales_order_detail_id long, sales_order_id long, product_id long, order_qty int, unit_price double, unit_price_discount double",
+    )
+    patch_rows = [
+        (p, rng.randint(0, 8), rng.randint(0, 3), rng.choice([None, rng.randint(1, 9)]),
+         rng.choice([None, float(rng.randint(1, 50))]), None)
+        for p in range(40)
+    ]
+    schema = "patch_id long, sales_order_id long, product_id long, new_qty int, new_price double, new_discount double"
+    stock = spark.createDataFrame([(p, 100) for p in range(4)], "product_id long, stock long")
+    one = S.update_order_lines(lines, spark.createDataFrame(patch_rows, schema), stock)
+    half = S.update_order_lines(lines, spark.createDataFrame(patch_rows[:25], schema), stock)
+    two = S.update_order_lines(half.lines, spark.createDataFrame(patch_rows[25:], schema), half.stock)
+    assert sorted(map(tuple, two.lines.collect())) == sorted(map(tuple, one.lines.collect()))
+    assert sorted(map(tuple, two.stock.collect())) == sorted(map(tuple, one.stock.collect()))
