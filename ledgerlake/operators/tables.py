@@ -30,11 +30,12 @@ def missing_references(
 ) -> DataFrame:
     """Referenced values absent from the parent, with the number of child rows
     pointing at each.  A NULL reference passes."""
+    # count per referenced value first, so the anti join sees one row per value
     return (
         child.filter(F.col(fk).isNotNull())
-        .join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
         .groupBy(fk)
         .agg(F.count(F.lit(1)).alias("rows"))
+        .join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
         .select(F.lit(name).alias("constraint_name"), _as_text(F.col(fk)).alias("key_value"), "rows")
     )
 
