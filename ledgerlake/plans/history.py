@@ -219,3 +219,54 @@ def stream_subject_change_requests(spark: SparkSession, source_dir: str) -> Data
 
 
 STREAM_SUBJECT_CHANGE_REQUESTS_SQL = SUBJECT_HISTORY_SQL
+
+
+def change_feed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer in the change feed: changes, late arrivals and no-op repeats.
+
+    A change is *late* when its ``changed_at`` is earlier than that of the
+    customer's previous change in arrival order, and a *repeat* when its name
+    and address equal the previous change's (NULLs compared as values).
+    Repeated change rows count once.
+    """
+    changes = address_changes(Tables(spark, source_dir))
+    marked = H.with_neighbours(
+        changes.select(KEY, SEQ, TS, *ATTRS, F.lit(True).alias("_present")),
+        KEY,
+        [SEQ],
+        prev_cols={
+            TS: "_prev_ts",
+            "customer_name": "_prev_name",
+            "address": "_prev_address",
+            "_present": "_has_prev",
+        },
+    )
+    has_prev = F.col("_has_prev").isNotNull()
+    repeat = (
+        has_prev
+        & F.col("customer_name").eqNullSafe(F.col("_prev_name"))
+        & F.col("address").eqNullSafe(F.col("_prev_address"))
+    )
+    return marked.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(has_prev & (F.col(TS) < F.col("_prev_ts")), True)).alias("late_changes"),
+        F.count(F.when(repeat, True)).alias("repeated_values"),
+        F.min(TS).alias("first_change_at"),
+        F.max(TS).alias("last_change_at"),
+    )
+
+
+CHANGE_FEED_QUALITY_SQL = SCD_CHANGES_SQL + """,
+l AS (SELECT *,
+        lag(changed_at) OVER w AS prev_ts,
+        lag(customer_name) OVER w AS prev_name,
+        lag(address) OVER w AS prev_address,
+        row_number() OVER w AS k
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY change_id))
+SELECT customer_id, count(*) AS changes,
+       count(*) FILTER (WHERE k > 1 AND changed_at < prev_ts) AS late_changes,
+       count(*) FILTER (WHERE k > 1 AND customer_name IS NOT DISTINCT FROM prev_name
+                        AND address IS NOT DISTINCT FROM prev_address) AS repeated_values,
+       min(changed_at) AS first_change_at, max(changed_at) AS last_change_at
+FROM l GROUP BY customer_id
+"""

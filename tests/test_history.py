@@ -19,6 +19,7 @@ CASES = [
     (P.assign_customer_keys, P.ASSIGN_CUSTOMER_KEYS_SQL),
     (P.apply_subject_change_requests, P.APPLY_SUBJECT_CHANGE_REQUESTS_SQL),
     (P.current_subject_allotments, P.CURRENT_SUBJECT_ALLOTMENTS_SQL),
+    (P.change_feed_quality, P.CHANGE_FEED_QUALITY_SQL),
 ]
 
 
