@@ -45,8 +45,10 @@ def apply_request_batch(store: TableStore, batch: DataFrame, batch_id: int) -> N
     log = _read_before(store, LOG, batch_id)
     current = None
     if log is not None:
+        # only the students in this batch need their valid row
         current = (
-            log.groupBy("student_id")
+            log.join(requests.select("student_id").distinct(), "student_id", "left_semi")
+            .groupBy("student_id")
             .agg(F.max(F.struct("request_id", "subject_id")).alias("v"))
             .select("v.request_id", "student_id", "v.subject_id")
         )
