@@ -11,8 +11,8 @@ row's number is its position inside its partition plus the number of rows
 of its group in all earlier partitions; those offsets come from a
 per-(partition, group) table whose size is bounded by partitions + groups.
 All other groups use the plain window, whose partitions the threshold
-bounds.  When no group is hot, adaptive execution drops the sorted branch
-as an empty relation.
+bounds.  When no group is hot (one small aggregation job tells), only the
+plain window runs.
 
 The threshold comes from the ``ledgerlake.hot_group_rows`` session setting
 (default 1,000,000 rows).
@@ -106,8 +106,12 @@ def _hot_group_rows(df: DataFrame, hot_group_rows: int | None) -> int:
 
 def _split_hot(
     df: DataFrame, group_cols: list[str], hot_group_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """(rows of groups above the threshold, rows of all other groups)."""
+) -> tuple[DataFrame | None, DataFrame]:
+    """(rows of groups above the threshold or None when there are none, other rows).
+
+    One aggregation job finds the hot groups; when none exists (the usual
+    case) the frame is used as it is, without a split.
+    """
     aliases = [f"_h{i}" for i in range(len(group_cols))]
     hot = (
         df.groupBy(*group_cols)
@@ -115,6 +119,8 @@ def _split_hot(
         .filter(F.col("_size") > hot_group_rows)
         .select(*[F.col(c).alias(a) for c, a in zip(group_cols, aliases)])
     )
+    if hot.isEmpty():
+        return None, df
     # at most rows / hot_group_rows groups can pass the filter
     hot = F.broadcast(hot)
     cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)]
@@ -141,6 +147,8 @@ def rank_within_groups(
     plain = cold.withColumn(
         name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*orders)).cast("long")
     )
+    if hot is None:
+        return plain
     return plain.unionByName(_rank_by_range(hot, group_cols, order_cols, name))
 
 
@@ -160,4 +168,6 @@ def running_sum_within_groups(
         Window.unboundedPreceding, Window.currentRow
     )
     plain = cold.withColumn(name, F.sum(value).over(upto))
+    if hot is None:
+        return plain
     return plain.unionByName(_running_sum_by_range(hot, group_cols, order_cols, value, name))
