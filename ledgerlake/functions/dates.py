@@ -10,6 +10,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def day_start(value) -> Column:
+    """Midnight of a date literal as a timestamp without time zone.
+
+    Comparing a raw timestamp column with it keeps the filter pushable into
+    the Parquet scan.
+    """
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def next_day_start(value) -> Column:
+    """Midnight after a date literal: the exclusive end of a whole-day range."""
+    return F.date_add(F.lit(str(value)).cast("date"), 1).cast("timestamp_ntz")
+
+
+def days_between(c: Column | str, first, last) -> Column:
+    """Timestamp ``c`` falls on a calendar day in [first, last], both included."""
+    return (_col(c) >= day_start(first)) & (_col(c) < next_day_start(last))
+
+
 def month_key(c: Column | str) -> Column:
     """'yyyy-MM' text of a date or timestamp."""
     return F.date_format(_col(c), "yyyy-MM")

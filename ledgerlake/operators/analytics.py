@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.dates import days_between
+
 
 def date_islands(df: DataFrame, keys: list[str], date_col: str) -> DataFrame:
     """Runs of consecutive calendar days per key.
@@ -68,11 +70,8 @@ def daily_streak_leaders(
     Returns ``day, streak_count, leader_id``.
     """
     start_d = F.lit(str(start)).cast(T.DateType())
-    end_d = F.lit(str(end)).cast(T.DateType())
-    lo = start_d.cast(T.TimestampNTZType())
-    hi = F.date_add(end_d, 1).cast(T.TimestampNTZType())
     daily = (
-        activity.filter(F.col(entity).isNotNull() & (F.col(ts) >= lo) & (F.col(ts) < hi))
+        activity.filter(F.col(entity).isNotNull() & days_between(ts, start, end))
         .groupBy(F.col(entity).alias("entity"), F.to_date(ts).alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

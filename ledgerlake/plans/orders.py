@@ -16,16 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.dates import compact_date, dashed_date, month_key
+from ledgerlake.functions.dates import compact_date, dashed_date, day_start, month_key
 from ledgerlake.functions.text import ci_equals
 from ledgerlake.operators.lines import unique_lines
 from ledgerlake.sources.catalog import Tables
 
 
-def _ntz(value: dt.date | str) -> F.Column:
-    return F.lit(str(value)).cast(T.TimestampNTZType())
-
-
 def _sales_by_bill_country(t: Tables) -> DataFrame:
     per_address = t.sales_order_header.groupBy(
         F.col("bill_to_address_id").alias("address_id")
@@ -274,7 +270,7 @@ def orders_since(
 ) -> DataFrame:
     """Order headers dated at or after midnight of ``since`` (pushed into the scan)."""
     t = Tables(spark, source_dir)
-    return t.sales_order_header.filter(F.col("order_date") >= _ntz(since)).select(
+    return t.sales_order_header.filter(F.col("order_date") >= day_start(since)).select(
         "sales_order_id", "order_date", "customer_id", "total_due"
     )
 

@@ -12,20 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.dates import days_between
 from ledgerlake.functions.text import ci_equals, ci_startswith
 from ledgerlake.operators.lines import unique_lines
 from ledgerlake.operators.sequences import prime_numbers
 from ledgerlake.sources.catalog import Tables
 
 
-def _ntz(value: dt.date | str) -> F.Column:
-    return F.lit(str(value)).cast(T.TimestampNTZType())
-
-
-def _next_day(value: dt.date | str) -> F.Column:
-    return F.date_add(F.lit(str(value)).cast(T.DateType()), 1).cast(T.TimestampNTZType())
-
-
 def products_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product's id, name and number, by name (binary order) then id."""
     t = Tables(spark, source_dir)
@@ -62,9 +55,9 @@ def discontinued_products_ordered(
 ) -> DataFrame:
     """Discontinued products with a line in an order dated in [start, end] (whole days)."""
     t = Tables(spark, source_dir)
-    orders = t.sales_order_header.filter(
-        (F.col("order_date") >= _ntz(start)) & (F.col("order_date") < _next_day(end))
-    ).select("sales_order_id")
+    orders = t.sales_order_header.filter(days_between("order_date", start, end)).select(
+        "sales_order_id"
+    )
     ordered = (
         t.sales_order_detail.select("sales_order_id", "product_id")
         .join(orders, "sales_order_id", "left_semi")
@@ -310,7 +303,7 @@ def restock_report(
         .filter(F.col("stock") < F.col("safety_stock_level"))
     )
     recent_orders = t.sales_order_header.filter(
-        (F.col("order_date") >= _ntz(window_start)) & (F.col("order_date") < _next_day(window_end))
+        days_between("order_date", window_start, window_end)
     ).select("sales_order_id")
     units = (
         unique_lines(
