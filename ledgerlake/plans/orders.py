@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.dates import compact_date, dashed_date, day_start, month_key
+from ledgerlake.functions.dates import (
+    compact_date,
+    dashed_date,
+    day_start,
+    days_between,
+    month_key,
+)
 from ledgerlake.functions.text import ci_equals
 from ledgerlake.operators.lines import unique_lines
 from ledgerlake.sources.catalog import Tables
@@ -351,7 +357,7 @@ FROM sales_order_header
 """
 
 
-def store_order_lines(t: Tables, product_filter=None) -> DataFrame:
+def store_order_lines(t: Tables, product_filter=None, order_filter=None) -> DataFrame:
     """Unique lines of store customers' orders with store, date and product name.
 
     Store orders are headers whose customer account has a store.  Lines whose
@@ -360,7 +366,10 @@ def store_order_lines(t: Tables, product_filter=None) -> DataFrame:
     stores = t.customer_account.filter(F.col("store_id").isNotNull()).select(
         "customer_id", "store_name"
     )
-    headers = t.sales_order_header.select("sales_order_id", "customer_id", "order_date").join(
+    headers = t.sales_order_header
+    if order_filter is not None:
+        headers = headers.filter(order_filter)
+    headers = headers.select("sales_order_id", "customer_id", "order_date").join(
         stores, "customer_id"
     )
     products = t.product_catalog
@@ -412,14 +421,17 @@ def customer_orders_yesterday(
     Without ``as_of`` the day is the latest calendar day that has such a line.
     """
     t = Tables(spark, source_dir)
-    v = store_order_lines(t).withColumn("order_day", F.to_date("order_date"))
     if as_of is None:
-        day = v.agg(F.max("order_day").alias("order_day"))
+        latest = store_order_lines(t).agg(F.max(F.to_date("order_date"))).first()[0]
+        day = latest
     else:
-        day = spark.range(1).select(
-            F.date_sub(F.lit(str(as_of)).cast(T.DateType()), 1).alias("order_day")
-        )
-    return v.join(F.broadcast(day), "order_day").select(
+        day = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=1)
+    if day is None:
+        v = store_order_lines(t).where(F.lit(False))
+    else:
+        # a literal day range on the header scan is pushed into Parquet
+        v = store_order_lines(t, order_filter=days_between("order_date", day, day))
+    return v.withColumn("order_day", F.to_date("order_date")).select(
         "sales_order_detail_id",
         "store_name",
         "sales_order_id",

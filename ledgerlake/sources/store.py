@@ -8,6 +8,7 @@ folder lies in the session's SQL warehouse, one namespace per input dataset.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -23,8 +24,11 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, source_dir: str, namespace: str = "ledgerlake"):
-        """Store under the warehouse, named after the dataset folder it derives from."""
-        dataset = os.path.basename(source_dir.rstrip("/")) or "default"
+        """Store under the warehouse, named after the dataset folder it derives from
+        (its base name plus a short hash of the full path)."""
+        folder = source_dir.rstrip("/")
+        tag = hashlib.sha1(folder.encode()).hexdigest()[:8]
+        dataset = f"{os.path.basename(folder) or 'root'}-{tag}"
         return cls(spark, f"{warehouse_dir(spark)}/{namespace}/{dataset}")
 
     def path(self, name: str) -> str:
