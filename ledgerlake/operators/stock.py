@@ -190,7 +190,10 @@ def insert_order_lines(
         "order_qty",
         eligible="_eligible",
     )
-    judged = checked.join(admission.outcomes.select(seq, "accepted", "stock_after"), seq)
+    # outcomes and inserted lines both read the judged requests
+    judged = checked.join(admission.outcomes.select(seq, "accepted", "stock_after"), seq).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     inserted_flag = F.col("_precheck").isNull() & F.col("accepted")
     status = (
         F.when(F.col("_precheck").isNotNull(), F.col("_precheck"))
@@ -257,7 +260,7 @@ def update_order_lines(
         ],
         (F.col("order_qty") - F.coalesce(F.col(fields["order_qty"]), F.col("order_qty"))).alias("_delta"),
         F.coalesce("_patched", F.lit(False)).alias("_patched"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)  # both the lines and the stock read it
     delta = updated.filter("_patched").groupBy("product_id").agg(F.sum("_delta").alias("_delta"))
     new_stock = stock.join(delta, "product_id", "left").select(
         "product_id", (F.col("stock") + F.coalesce("_delta", F.lit(0))).alias("stock")
