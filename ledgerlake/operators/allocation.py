@@ -109,7 +109,12 @@ def allocate_by_preference(
         )
         applied.unpersist()
 
-    allotments = applied.select(candidate, option, rank)
+    # the final applications back every returned frame; a checkpoint keeps them
+    # without holding cached blocks after this call
+    final = applied.checkpoint(eager=True)
+    applied.unpersist()
+    choices.unpersist()
+    allotments = final.select(candidate, option, rank)
     unallocated = candidates.join(allotments.select(candidate), candidate, "left_anti")
     taken = allotments.groupBy(option).agg(F.count(F.lit(1)).alias("allotted"))
     remaining = (

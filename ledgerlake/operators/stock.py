@@ -161,6 +161,7 @@ def insert_order_lines(
     product's safety stock level.
     """
     seq, product = "sales_order_detail_id", "product_id"
+    ensure_checkpoint_dir(requests.sparkSession)
     price = state_lines.groupBy(product).agg(
         F.max(F.struct("sales_order_detail_id", "unit_price"))["unit_price"].alias("_price")
     )
@@ -191,9 +192,10 @@ def insert_order_lines(
         eligible="_eligible",
     )
     # outcomes and inserted lines both read the judged requests
-    judged = checked.join(admission.outcomes.select(seq, "accepted", "stock_after"), seq).persist(
-        StorageLevel.MEMORY_AND_DISK
+    judged = checked.join(admission.outcomes.select(seq, "accepted", "stock_after"), seq).checkpoint(
+        eager=True
     )
+    checked.unpersist()
     inserted_flag = F.col("_precheck").isNull() & F.col("accepted")
     status = (
         F.when(F.col("_precheck").isNotNull(), F.col("_precheck"))
@@ -240,10 +242,14 @@ def update_order_lines(
 ) -> LineUpdate:
     """Overwrite line fields by key with the last non-NULL patch value of each field.
 
+    The patched lines are checkpointed (``spark.checkpoint.dir``) because both
+    outputs read them.
+
     Patches whose key matches no line change nothing.  Each product's stock
     gains (old quantity - new quantity) summed over its patched lines; there
     is no stock check.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     last = patches.groupBy(*key).agg(
         *[
             F.max(F.when(F.col(src).isNotNull(), F.struct(F.col(seq), F.col(src))))[src].alias(src)
@@ -260,7 +266,7 @@ def update_order_lines(
         ],
         (F.col("order_qty") - F.coalesce(F.col(fields["order_qty"]), F.col("order_qty"))).alias("_delta"),
         F.coalesce("_patched", F.lit(False)).alias("_patched"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)  # both the lines and the stock read it
+    ).checkpoint(eager=True)  # both the lines and the stock read it
     delta = updated.filter("_patched").groupBy("product_id").agg(F.sum("_delta").alias("_delta"))
     new_stock = stock.join(delta, "product_id", "left").select(
         "product_id", (F.col("stock") + F.coalesce("_delta", F.lit(0))).alias("stock")
