@@ -141,3 +141,14 @@ def test_orders_without_fax_any_other_keeps_mixed_phone_owners(spark, data_root)
     strict = {r.sales_order_id for r in C.orders_without_fax(spark, source).collect()}
     loose = {r.sales_order_id for r in C.orders_without_fax(spark, source, any_other=True).collect()}
     assert strict and loose - strict
+
+
+def test_orders_yesterday_with_explicit_as_of(spark, data_root):
+    import datetime as dt
+
+    source = f"{data_root}/sf0.01"
+    default = O.customer_orders_yesterday(spark, source).collect()
+    day = default[0].order_day
+    explicit = O.customer_orders_yesterday(spark, source, as_of=day + dt.timedelta(days=1)).collect()
+    assert sorted(map(tuple, explicit)) == sorted(map(tuple, default))
+    assert O.customer_orders_yesterday(spark, source, as_of="1990-01-01").count() == 0
