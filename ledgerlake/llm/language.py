@@ -101,39 +101,40 @@ def _identifying(
                 likely = total.argmax(axis=1)
                 chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 best, score = np.where(found, likely, len(languages)), np.where(found, chance, 0.0)
-            yield pa.record_batch(
-                {"id": batch.column("id"), "language": pa.array(names[best], pa.string()), "score": score}
+            rest = batch.drop_columns(["text"])
+            yield rest.append_column("language", pa.array(names[best], pa.string())).append_column(
+                "score", pa.array(score)
             )
 
     return identify
 
 
 def identify_languages(
-    documents: DataFrame,
-    model: tuple[list[str], np.ndarray],
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    documents: DataFrame, model: tuple[list[str], np.ndarray], kept: dict[str, str], text_column: str = "text"
 ) -> DataFrame:
-    """``id``, ``language`` and ``score`` (its probability among the model's languages) of every row.
+    """``language`` and ``score`` (its probability among the model's languages) of every row.
 
-    Null texts and texts without letters are ``und`` with score 0, and so is
-    everything under a model that learned no language.
+    ``kept`` maps columns to carry along to their names in the result, which may
+    not be ``text``, ``language`` or ``score``.  Null texts and texts without
+    letters are ``und`` with score 0, and so is everything under a model that
+    learned no language.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(_identifying(*model), "id long, language string, score double")
+    named = [F.col(column).alias(name) for column, name in kept.items()]
+    schema = documents.select(*named).schema.add("language", "string").add("score", "double")
+    return documents.select(*named, F.col(text_column).alias("text")).mapInArrow(_identifying(*model), schema)
 
 
-def _held_out(id_column: str = "doc_id") -> Column:
-    return F.crc32(F.col(id_column).cast("string")) % 5 == 0
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of four fifths of them."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = train_language_model(documents.where(~_held_out()))
-    return identify_languages(documents, model).select(
-        F.col("id").alias("doc_id"),
-        _held_out("id").alias("held_out"),
+    return identify_languages(documents, model, {"doc_id": "doc_id"}).select(
+        "doc_id",
+        _held_out().alias("held_out"),
         F.col("language").alias("lang_pred"),
         "score",
     )
