@@ -1,8 +1,8 @@
 """Removal of repeated lines, also of lines that differ in one word.
 
-Lines of at least ``NEAR_WORDS`` words are near-equal when one replaced,
-inserted or missing word tells them apart.  They are found by their deletion
-neighbourhood: a line emits a hashed key for itself and for itself without each
+Words are what single spaces separate.  Lines of at least ``NEAR_WORDS`` words
+are near-equal when one replaced, inserted or missing word tells them apart.
+They are found by their deletion neighbourhood: a line emits a hashed key for itself and for itself without each
 of its words, and lines with an equal key are near-equal.  All members of a key
 are near-equal to one another, so each key needs only its earliest line and no
 pairs are made.
@@ -33,18 +33,18 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("key", F.xxhash64("line"))
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and last half, for a partner of the same length, one longer and one shorter."""
 
     def halves(length: Column) -> list[Column]:
         middle = F.floor(length / 2).cast("int")
+        first, last = F.call_function("substring_index", line, F.lit(" "), middle), length - middle
         return [
-            F.xxhash64(length, F.lit("first"), F.slice(words, F.lit(1), middle)),
-            F.xxhash64(length, F.lit("last"), F.slice(words, -(length - middle), length - middle)),
+            F.xxhash64(length, F.lit("first"), first),
+            F.xxhash64(length, F.lit("last"), F.call_function("substring_index", line, F.lit(" "), -last)),
         ]
 
-    size = F.size(words)
-    return F.array(*halves(size), *halves(size - 1))
+    return F.array(*halves(words), *halves(words - 1))
 
 
 def _neighbourhood(words: Column) -> Column:
@@ -84,18 +84,16 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     at = F.struct("id", "place")
     distinct = stored(lines.groupBy("key").agg(F.min(at).alias("at"), F.count("*").alias("copies")))
 
-    worded = lines.withColumn("words", F.split("line", "[ \t]+")).where(F.size("words") >= NEAR_WORDS)
-    halves = worded.select("key", F.explode(_half_keys(F.col("words"))).alias("half"))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    worded = lines.withColumn("words", spaces + 1).where(F.col("words") >= NEAR_WORDS)
+    halves = worded.select("key", F.explode(_half_keys(F.col("line"), F.col("words"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     likely = halves.join(shared.select("half"), "half", "left_semi").select("key").distinct()
     firsts = distinct.join(likely, "key", "left_semi").select("key", "at.id", "at.place")
-    candidates = stored(worded.join(firsts, ["key", "id", "place"]).select("key", "id", "place", "words"))
+    candidates = worded.select("key", "id", "place", "line").join(firsts, ["key", "id", "place"])
 
-    variants = stored(
-        candidates.select("key", at.alias("at"), F.explode(F.array_distinct(_neighbourhood(F.col("words")))).alias("v")).select(
-            "key", "at", "v.*"
-        )
-    )
+    keys = F.explode(F.array_distinct(_neighbourhood(F.split("line", " ")))).alias("v")
+    variants = stored(candidates.select("key", at.alias("at"), keys).select("key", "at", "v.*"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("role") != 1, F.col("at"))).alias("same"),
         F.min(F.when(F.col("role") == 1, F.col("at"))).alias("longer"),
