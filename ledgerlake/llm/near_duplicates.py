@@ -8,11 +8,12 @@ given place from all shingles, so every place is filled whatever the size of
 the set, and the share of equal places of two sketches is concentrated around
 the Jaccard similarity as for independent hash functions.
 
-Bands of ``ROWS`` places give the candidates: at similarity 0.8 two documents
-miss each other in all bands with a probability below 1e-7.  Candidates whose
-sketches agree in less than 0.75 times the wanted share of places are dropped
-(again below 1e-6 for a true link), all others are compared on the full
-shingle sets.  Documents with equal sets are folded into one beforehand.
+``BANDS`` bands of ``ROWS`` places give the candidates: at similarity 0.8 two
+documents miss each other in all bands with a probability below 1e-7.
+Candidates whose sketches agree in a share of places more than ``MARGIN`` below
+the wanted similarity are dropped (a true link with a probability of some
+1e-6), all others are compared on the full shingle sets.  Documents with equal
+sets are folded into one beforehand.
 
 Links are only needed between different groups, so the search runs twice: each
 band bucket's members are first compared with the bucket's smallest document;
@@ -33,8 +34,9 @@ from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.text_arrays import Words, mix, sliced, to_signed, window_hashes
 
-COORDINATES = 128
-ROWS = 4
+COORDINATES = 512
+BANDS, ROWS = 32, 4
+MARGIN = 0.08
 BLOCK = 1024
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -78,9 +80,9 @@ def _sketching(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             shingles, first = _shingle_sets(batch, words)
             sizes = np.diff(first)
             sketches = similarity_sketches(shingles, first)
-            bands = np.zeros((len(sizes), COORDINATES // ROWS), np.uint64)
+            bands = np.zeros((len(sizes), BANDS), np.uint64)
             for row in range(ROWS):
-                bands = mix(bands * np.uint64(3) + sketches[:, row::ROWS], row)
+                bands = mix(bands * np.uint64(3) + sketches[:, row : BANDS * ROWS : ROWS], row)
             bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
             sums = [np.concatenate([[0], np.cumsum(mix(shingles, seed))]).astype(np.uint64) for seed in (11, 12)]
             digests = np.stack([s[first[1:]] - s[first[:-1]] for s in sums] + [sizes.astype(np.uint64)], axis=1)
@@ -130,19 +132,22 @@ def _across(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Pairs of alike sketches between different groups, within each block pair.
 
     Rows arrive sorted by ``block``; those of one block are at most two times
-    ``BLOCK`` in expectation.  ``side`` is 0 for a block that meets itself.
+    ``BLOCK`` in expectation.  ``side`` is 0 for a block that meets itself.  A
+    pair that shares several bands is given in the first of them only.
     """
 
     def pairs(block: pa.Table) -> pa.RecordBatch:
         ids, groups = block.column("id").to_numpy(), block.column("component").to_numpy()
-        side = block.column("side").to_numpy()
+        side, band = block.column("side").to_numpy(), block.column("number")[0].as_py()
         places = _rows_of(block.column("places").combine_chunks(), np.uint8)
         rows, columns = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
         found_a, found_b = [], []
         for i in rows:
             others = columns if side[i] else columns[columns > i]
             others = others[groups[others] != groups[i]]
-            alike = others[(places[others] == places[i]).mean(axis=1) >= least] if len(others) else others
+            same = places[others] == places[i]
+            first_band = same[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            alike = others[(same.mean(axis=1) >= least) & (first_band == band)]
             found_a.append(np.minimum(ids[i], ids[alike]))
             found_b.append(np.maximum(ids[i], ids[alike]))
         return pa.record_batch({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
@@ -203,7 +208,7 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketched = stored(texts.mapInArrow(_sketching(words), _SKETCH_SCHEMA))
-    least = 0.0075 * percent
+    least = percent / 100 - MARGIN
 
     filled = sketched.where("n_shingles > 0")
     folded = filled.groupBy("digest").agg(F.min("id").alias("folded_into"), F.count("*").alias("copies"))
@@ -213,7 +218,7 @@ def near_duplicate_groups(
     )
     single = filled.join(copies, "id", "left_anti")
 
-    banded = single.select("id", F.explode("bands").alias("band"))
+    banded = single.select("id", F.posexplode("bands").alias("number", "band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     buckets = stored(banded.join(leaders, "band"))
     places = stored(sketched.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "places"))
@@ -247,7 +252,6 @@ def near_duplicate_groups(
         blocks.repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_across(least), "a long, b long")
-        .distinct()
         .join(links, ["a", "b"], "left_anti")
     )
     links = links.union(confirmed(crossing))
@@ -270,9 +274,11 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)).alias("other"),
         "own",
         "band",
+        "number",
     ).select(
         "id",
         "component",
+        "number",
         F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
     )
