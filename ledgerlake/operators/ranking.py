@@ -1,21 +1,12 @@
 """Row numbers and running sums within groups that stay balanced when one group is huge.
 
-``Window.partitionBy(g).orderBy(o)`` sends every row of a group to one task,
-so a group holding a third of the data becomes one third of the job on one
-core.  The operators here first count rows per group (an aggregation,
-combined map-side).  Groups above ``hot_group_rows`` rows - at most
-rows / hot_group_rows of them, which bounds the broadcast list of hot
-groups - are numbered from a range-partitioned sort instead: Spark samples
-the sort keys and cuts even a single hot group into many partitions.  Each
-row's number is its position inside its partition plus the number of rows
-of its group in all earlier partitions; those offsets come from a
-per-(partition, group) table whose size is bounded by partitions + groups.
-All other groups use the plain window, whose partitions the threshold
-bounds.  When no group is hot (one small aggregation job tells), only the
-plain window runs.
-
-The threshold comes from the ``ledgerlake.hot_group_rows`` session setting
-(default 1,000,000 rows).
+``Window.partitionBy(g).orderBy(o)`` sends every row of a group to one task, so
+a group holding a third of the data becomes one third of the job on one core.
+Here Spark samples the sort keys instead and cuts the rows into ranges, also
+within a group.  The ranges are written to the checkpoint folder once; a row's
+number is its position inside its range plus the rows of its group in earlier
+ranges.  Those offsets come from a table of one row per range and group, and
+both it and the rows are read from the same written copy, so they always agree.
 """
 
 from __future__ import annotations
@@ -23,133 +14,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import ensure_checkpoint_dir
 
-def _rank_by_range(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column | str],
-    name: str,
-) -> DataFrame:
-    keys = [F.col(c) for c in group_cols] + [
-        F.col(c) if isinstance(c, str) else c for c in order_cols
-    ]
-    placed = (
+
+def _in_ranges(df: DataFrame, group_cols: list[str], order_cols: list[Column | str]) -> DataFrame:
+    """The rows with their range ``_part`` and their place ``_pos`` in it, computed once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*group_cols, *order_cols]]
+    return (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    aliases = [f"_g{i}" for i in range(len(group_cols))]
-    counts = placed.groupBy(
-        F.col("_part").alias("_opart"), *[F.col(c).alias(a) for c, a in zip(group_cols, aliases)]
-    ).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*aliases).orderBy("_opart").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))
-    ).drop("_n")
-    cond = [F.col("_part") == F.col("_opart")] + [
-        F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)
-    ]
-    joined = placed.join(offsets, cond)
-    return joined.withColumn(
-        name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
-    ).drop("_part", "_opart", "_pos", "_first", "_offset", *aliases)
 
 
-def _running_sum_by_range(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column | str],
-    value: str,
-    name: str,
-) -> DataFrame:
-    """Each range partition's piece of a group gets its local running sum (a
-    window over that piece only) plus the totals of the group's pieces in
-    earlier partitions."""
-    keys = [F.col(c) for c in group_cols] + [
-        F.col(c) if isinstance(c, str) else c for c in order_cols
-    ]
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    placed = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    piece = Window.partitionBy("_part", *group_cols).orderBy(*orders).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    placed = placed.withColumn("_local", F.sum(value).over(piece))
+def _with_earlier(placed: DataFrame, group_cols: list[str], total: Column) -> DataFrame:
+    """Adds ``_earlier``, the ``total`` of the row's group in earlier ranges, and the group's first ``_pos`` here."""
     aliases = [f"_g{i}" for i in range(len(group_cols))]
-    totals = placed.groupBy(
+    pieces = placed.groupBy(
         F.col("_part").alias("_opart"), *[F.col(c).alias(a) for c, a in zip(group_cols, aliases)]
-    ).agg(F.sum(value).alias("_t"))
-    before = Window.partitionBy(*aliases).orderBy("_opart").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.withColumn("_offset", F.sum("_t").over(before)).drop("_t")
-    cond = [F.col("_part") == F.col("_opart")] + [
-        F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)
-    ]
-    return (
-        placed.join(offsets, cond)
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-        .drop("_part", "_opart", "_local", "_offset", *aliases)
-    )
-
-
-HOT_GROUP_ROWS = 1_000_000
-
-
-def _hot_group_rows(df: DataFrame, hot_group_rows: int | None) -> int:
-    if hot_group_rows is not None:
-        return hot_group_rows
-    return int(df.sparkSession.conf.get("ledgerlake.hot_group_rows", str(HOT_GROUP_ROWS)))
-
-
-def _split_hot(
-    df: DataFrame, group_cols: list[str], hot_group_rows: int
-) -> tuple[DataFrame | None, DataFrame]:
-    """(rows of groups above the threshold or None when there are none, other rows).
-
-    One aggregation job finds the hot groups; when none exists (the usual
-    case) the frame is used as it is, without a split.
-    """
-    aliases = [f"_h{i}" for i in range(len(group_cols))]
-    hot = (
-        df.groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .filter(F.col("_size") > hot_group_rows)
-        .select(*[F.col(c).alias(a) for c, a in zip(group_cols, aliases)])
-    )
-    if hot.isEmpty():
-        return None, df
-    # at most rows / hot_group_rows groups can pass the filter
-    hot = F.broadcast(hot)
-    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)]
-    return df.join(hot, cond, "left_semi"), df.join(hot, cond, "left_anti")
+    ).agg(total.alias("_total"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*aliases).orderBy("_opart").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_earlier", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+    same = [F.col("_part") == F.col("_opart")] + [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(group_cols, aliases)]
+    return placed.join(offsets, same).drop("_opart", *aliases)
 
 
 def rank_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[Column | str],
-    name: str = "position",
-    hot_group_rows: int | None = None,
+    df: DataFrame, group_cols: list[str], order_cols: list[Column | str], name: str = "position"
 ) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... per group in ``order_cols`` order.
 
     ``order_cols`` must make the order total within a group (end with a key),
     so the numbering is deterministic and equals ``row_number()``.  With no
-    group columns the whole frame is numbered through the sorted path.
+    group columns the whole frame is numbered.
     """
-    if not group_cols:
-        return _rank_by_range(df, group_cols, order_cols, name)
-    hot, cold = _split_hot(df, group_cols, _hot_group_rows(df, hot_group_rows))
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    plain = cold.withColumn(
-        name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*orders)).cast("long")
-    )
-    if hot is None:
-        return plain
-    return plain.unionByName(_rank_by_range(hot, group_cols, order_cols, name))
+    placed = _with_earlier(_in_ranges(df, group_cols, order_cols), group_cols, F.count(F.lit(1)))
+    number = F.col("_earlier") + F.col("_pos") - F.col("_first") + 1
+    return placed.withColumn(name, number).drop("_part", "_pos", "_first", "_earlier")
 
 
 def running_sum_within_groups(
@@ -158,16 +62,13 @@ def running_sum_within_groups(
     order_cols: list[Column | str],
     value: str,
     name: str = "running_sum",
-    hot_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the group's rows up to and including
     this one, in ``order_cols`` order (which must be total within a group)."""
-    hot, cold = _split_hot(df, group_cols, _hot_group_rows(df, hot_group_rows))
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    upto = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(
+    placed = _with_earlier(_in_ranges(df, group_cols, order_cols), group_cols, F.sum(value))
+    piece = Window.partitionBy("_part", *group_cols).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    plain = cold.withColumn(name, F.sum(value).over(upto))
-    if hot is None:
-        return plain
-    return plain.unionByName(_running_sum_by_range(hot, group_cols, order_cols, value, name))
+    return placed.withColumn(name, F.col("_earlier") + F.sum(value).over(piece)).drop(
+        "_part", "_pos", "_first", "_earlier"
+    )

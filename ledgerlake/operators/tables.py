@@ -1,9 +1,8 @@
-"""Generic table operators: constraint checks, append-only inserts, defaults,
-literal rows and typed round trips."""
+"""Generic table operators: constraint checks and append-only inserts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,18 +53,3 @@ def insert_missing(target: DataFrame, source: DataFrame, key: list[str]) -> Data
     """Source rows whose key is absent from the target (the rows an append-only
     load would add; existing rows are never updated)."""
     return source.join(target.select(*key), key, "left_anti")
-
-
-def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Add each *absent* column with its default; an explicit NULL stays NULL."""
-    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
-
-
-def insert_values(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
-    """Literal rows with a declared schema."""
-    return spark.createDataFrame(rows, schema)
-
-
-def swap_columns(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Exchange two columns' values (one simultaneous projection)."""
-    return df.withColumns({a: F.col(b), b: F.col(a)})

@@ -1,15 +1,18 @@
 """Where jobs keep the tables they produce.
 
-A ``TableStore`` is a folder of Parquet tables on shared storage.  Writes go
-through Spark's commit protocol, so a lost executor only retries its tasks and
-a failed job leaves the previous committed table in place.  By default the
-folder lies in the session's SQL warehouse, one namespace per input dataset.
+A ``TableStore`` is a folder of Parquet tables on shared storage.  Replacing a
+table writes a new version beside the old one; readers take the newest version
+whose write was committed, so a failed job leaves the previous table in place.
+Earlier versions stay until the storage's own clean-up removes them.  By
+default the folder lies in the session's SQL warehouse, one namespace per input
+dataset.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,20 +37,31 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _committed(self, name: str) -> list[str]:
+        """Version folders of the table whose write was committed, oldest first."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/version-*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(file.getPath().getParent().toString() for file in files or [])
+
+    def _current(self, name: str) -> str:
+        return (self._committed(name) or [self.path(name)])[-1]
+
     def read(self, name: str) -> DataFrame | None:
         """The stored table, or None when it was never written."""
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(self._current(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table with ``df`` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        """Replace the table with ``df`` and return the stored table; ``df`` may read the old one."""
+        version = f"{self.path(name)}/version-{time.time_ns():020d}"
+        df.write.parquet(version)
+        return self.spark.read.parquet(version)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("append").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        path = self._current(name)
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
