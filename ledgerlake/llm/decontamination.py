@@ -44,11 +44,12 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(Words(pa.array([" ".join(UNITS)])).hashes)
 
 
-def template_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template_words(words: Words, names: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per word: the hash of its template form, whether that is a placeholder, and the hash of its value.
 
     ``words`` keep their case.  A name is a word with only its first
-    letter capital that does not begin a text, a line or a sentence.
+    letter capital that does not begin a text, a line or a sentence; without
+    ``names`` it counts as any other word.
     """
     data, start, end = words.data, words.start.copy(), words.end.copy()
     while (trim := (end - start > 1) & _PUNCTUATION[data[end - 1]]).any():
@@ -74,13 +75,13 @@ def template_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = (lead >= 48) & (lead <= 57)
     units = _unit_hashes()
     unit = units[np.minimum(np.searchsorted(units, value), len(units) - 1)] == value
-    kind = np.select([number, unit, capital & ~opening], [1, 2, 3], 0)
+    kind = np.select([number, unit, capital & ~opening & names], [1, 2, 3], 0)
     return np.where(kind > 0, mix(kind.astype(np.uint64), 99), value), kind > 0, value
 
 
-def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch:
+def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: bool = True) -> pa.RecordBatch:
     words = Words(batch.column("text"))
-    template, slot, value = template_words(words)
+    template, slot, value = template_words(words, names)
     hashes, first = window_hashes(template, words.first, WINDOW)
     text = np.repeat(np.arange(batch.num_rows), np.diff(first))
     place = np.arange(len(hashes)) - first[text]
@@ -105,7 +106,7 @@ def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None) -> pa.RecordBatch
     )
 
 
-def _windowing(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _windowing(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             yield _windows(batch, wanted)
@@ -113,6 +114,13 @@ def _windowing(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]]
     return window
 
 
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """With names as placeholders and as plain words: a document in capitals shows no names."""
+    for batch in sliced(batches, "text"):
+        yield _windows(batch, None)
+        yield _windows(batch, None, names=False)
+
+
 _WINDOW_SCHEMA = "id long, window long, place long, slots array<long>"
 
 
@@ -136,14 +144,14 @@ def find_contamination(
     the benchmark's, so only likely matches are shuffled.
     """
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text"))
-    item_windows = stored(items.mapInArrow(_windowing(None), _WINDOW_SCHEMA))
+    item_windows = stored(items.mapInArrow(_item_windows, _WINDOW_SCHEMA).distinct())
     bits = item_windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bit")).distinct()
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[bits.toArrow().column("bit").to_numpy()] = True
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = texts.mapInArrow(_windowing(wanted), _WINDOW_SCHEMA)
-    sizes = item_windows.groupBy("id").agg(F.count("*").alias("windows")).withColumnRenamed("id", "item_id")
+    sizes = item_windows.groupBy("id").agg(F.countDistinct("place").alias("windows")).withColumnRenamed("id", "item_id")
     theirs = item_windows.select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
     )
