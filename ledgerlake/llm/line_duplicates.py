@@ -33,18 +33,18 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("key", F.xxhash64("line"))
 
 
-def _half_keys(line: Column, words: Column) -> Column:
+def _half_keys(words: Column) -> Column:
     """Hashes of the first and last half, for a partner of the same length, one longer and one shorter."""
 
     def halves(length: Column) -> list[Column]:
         middle = F.floor(length / 2).cast("int")
-        first, last = F.call_function("substring_index", line, F.lit(" "), middle), length - middle
         return [
-            F.xxhash64(length, F.lit("first"), first),
-            F.xxhash64(length, F.lit("last"), F.call_function("substring_index", line, F.lit(" "), -last)),
+            F.xxhash64(length, F.lit("first"), F.slice(words, F.lit(1), middle)),
+            F.xxhash64(length, F.lit("last"), F.slice(words, -(length - middle), length - middle)),
         ]
 
-    return F.array(*halves(words), *halves(words - 1))
+    size = F.size(words)
+    return F.array(*halves(size), *halves(size - 1))
 
 
 def _neighbourhood(words: Column) -> Column:
@@ -84,9 +84,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     at = F.struct("id", "place")
     distinct = stored(lines.groupBy("key").agg(F.min(at).alias("at"), F.count("*").alias("copies")))
 
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    worded = lines.withColumn("words", spaces + 1).where(F.col("words") >= NEAR_WORDS)
-    halves = worded.select("key", F.explode(_half_keys(F.col("line"), F.col("words"))).alias("half"))
+    worded = lines.withColumn("words", F.split("line", " ")).where(F.size("words") >= NEAR_WORDS)
+    halves = stored(worded.select("key", F.explode(_half_keys(F.col("words"))).alias("half")))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     likely = halves.join(shared.select("half"), "half", "left_semi").select("key").distinct()
     firsts = distinct.join(likely, "key", "left_semi").select("key", "at.id", "at.place")
