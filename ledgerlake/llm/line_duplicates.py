@@ -4,8 +4,8 @@ Words are what single spaces separate.  Lines of at least ``NEAR_WORDS`` words
 are near-equal when one replaced, inserted or missing word tells them apart.
 They are found by their deletion neighbourhood: a line emits a hashed key for itself and for itself without each
 of its words, and lines with an equal key are near-equal.  All members of a key
-are near-equal to one another, so each key needs only its earliest line and no
-pairs are made.
+are near-equal to one another, so each line is compared, word by word, with the
+earliest line of each of its keys only.
 
 Most lines have no near-equal partner and need no neighbourhood.  Two
 near-equal lines share the words before or after their middle, counted for the
@@ -18,6 +18,8 @@ near-equal; lines without a word stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,34 +49,63 @@ def _half_keys(words: Column) -> Column:
     return F.array(*halves(size), *halves(size - 1))
 
 
-def _neighbourhood(words: Column) -> Column:
+def _neighbourhood(line: Column) -> Column:
     """Keys of a line without each of its words in turn, and of the whole line.
 
     A line is hashed as its set of neighbouring words, so leaving one out
     replaces two neighbourhoods by one.  ``role`` 0 is the whole line, 1 a line
     with a word too many, 2 a line with another word in the same place.
     """
-    size = F.size(words)
 
-    def near(left: Column, right: Column) -> Column:
+    def near(words: Column, left: Column, right: Column) -> Column:
         return F.xxhash64(F.get(words, left), F.get(words, right))
 
-    places = F.sequence(F.lit(0), size - 1)
-    whole = F.aggregate(
-        F.sequence(F.lit(0), size), F.lit(0).cast("long"), lambda total, i: total.bitwiseXOR(near(i - 1, i))
-    )
+    def keys(words: Column) -> Column:
+        whole = F.aggregate(
+            F.sequence(F.lit(0), F.size(words)),
+            F.lit(0).cast("long"),
+            lambda total, i: total.bitwiseXOR(near(words, i - 1, i)),
+        )
+        return _once(whole, lambda total: variants(words, total))
+
+    def variants(words: Column, total: Column) -> Column:
+        size = F.size(words)
 
-    def variants(total: Column) -> Column:
         def without(i: Column) -> Column:
-            return total.bitwiseXOR(near(i - 1, i)).bitwiseXOR(near(i, i + 1)).bitwiseXOR(near(i - 1, i + 1))
+            joined = near(words, i - 1, i).bitwiseXOR(near(words, i, i + 1)).bitwiseXOR(near(words, i - 1, i + 1))
+            return total.bitwiseXOR(joined)
+
+        def shortened(i: Column) -> Column:
+            def both(rest: Column) -> Column:
+                return F.array(_variant(1, size - 1, rest), _variant(2, size, i, rest))
+
+            return _once(without(i), both)
 
         return F.concat(
-            F.array(F.struct(F.xxhash64(size, total).alias("variant"), F.lit(0).alias("role"))),
-            F.transform(places, lambda i: F.struct(F.xxhash64(size - 1, without(i)).alias("variant"), F.lit(1).alias("role"))),
-            F.transform(places, lambda i: F.struct(F.xxhash64(size, i, without(i)).alias("variant"), F.lit(2).alias("role"))),
+            F.array(_variant(0, size, total)), F.flatten(F.transform(F.sequence(F.lit(0), size - 1), shortened))
         )
 
-    return F.flatten(F.transform(F.array(whole), variants))
+    return _once(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)), keys)
+
+
+def _variant(role: int, *parts: Column) -> Column:
+    return F.struct(F.xxhash64(*parts).alias("variant"), F.lit(role).alias("role"))
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed a single time, however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _one_word_apart(left: Column, right: Column) -> Column:
+    """Whether one replaced, inserted or missing word tells two arrays of words apart."""
+
+    def shared_start(a: Column, b: Column) -> Column:
+        return F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False) - 1
+
+    shared = shared_start(left, right) + shared_start(F.reverse(left), F.reverse(right))
+    longest, shortest = F.greatest(F.size(left), F.size(right)), F.least(F.size(left), F.size(right))
+    return (longest - shortest <= 1) & (shared >= longest - 1)
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -90,25 +121,27 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     likely = halves.join(shared.select("half"), "half", "left_semi").select("key").distinct()
     firsts = distinct.join(likely, "key", "left_semi").select("key", "at.id", "at.place")
     candidates = worded.select("key", "id", "place", "line").join(firsts, ["key", "id", "place"])
+    candidates = stored(candidates.select(at.alias("at"), "line"))
 
-    keys = F.explode(F.array_distinct(_neighbourhood(F.split("line", " ")))).alias("v")
-    variants = stored(candidates.select("key", at.alias("at"), keys).select("key", "at", "v.*"))
+    variants = candidates.select("at", F.explode(_neighbourhood(F.col("line"))).alias("v")).select("at", "v.*")
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("role") != 1, F.col("at"))).alias("same"),
         F.min(F.when(F.col("role") == 1, F.col("at"))).alias("longer"),
-        F.min("key").alias("low"),
-        F.max("key").alias("high"),
+        F.min("at").alias("low"),
+        F.max("at").alias("high"),
     )
-    met = variants.join(earliest.where("low < high"), "variant")
+    met = variants.join(earliest.where("low < high").drop("low", "high"), "variant")
     nearest = F.when(F.col("role") == 0, F.least("same", "longer")).otherwise(F.col("same"))
-    near = met.where(nearest < F.col("at")).select("key", nearest.alias("earlier"), "at")
-    near = near.groupBy("key").agg(F.min("earlier").alias("earlier"))
+    pairs = met.select("at", nearest.alias("earlier")).where("earlier < at").distinct()
+    before = candidates.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
+    near = pairs.join(candidates, "at").join(before, "earlier")
+    near = near.where(_one_word_apart(F.split("line", " "), F.split("earlier_line", " "))).select("at").distinct()
 
-    marked = distinct.join(near, "key", "left").where("copies > 1 OR earlier IS NOT NULL")
+    marked = distinct.join(near.withColumn("near", F.lit(True)), "at", "left").where("copies > 1 OR near")
     return (
         lines.select("id", "place", "key")
         .join(marked, "key")
-        .where(F.col("earlier").isNotNull() | (F.struct("id", "place") > F.col("at")))
+        .where(F.col("near").isNotNull() | (F.struct("id", "place") > F.col("at")))
         .select("id", "place")
     )
 
