@@ -21,7 +21,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,12 @@ from ledgerlake.operators.ranking import running_sum_within_groups
 from ledgerlake.session import ensure_checkpoint_dir
 
 
+def line_total() -> Column:
+    """Quantity times unit price, less the discount."""
+    price = F.col("unit_price") * (1 - F.col("unit_price_discount"))
+    return (F.col("order_qty") * price).cast(T.DecimalType(38, 6))
+
+
 class Admission(NamedTuple):
     outcomes: DataFrame  # seq, product, accepted, stock_after
     stock: DataFrame  # product, stock (after all requests)
@@ -245,7 +251,8 @@ def update_order_lines(
     The patched lines are checkpointed (``spark.checkpoint.dir``) because both
     outputs read them.
 
-    Patches whose key matches no line change nothing.  Each product's stock
+    Patches whose key matches no line change nothing.  A ``line_total`` column
+    is computed anew for patched lines.  Each product's stock
     gains (old quantity - new quantity) summed over its patched lines; there
     is no stock check.
     """
@@ -266,7 +273,11 @@ def update_order_lines(
         ],
         (F.col("order_qty") - F.coalesce(F.col(fields["order_qty"]), F.col("order_qty"))).alias("_delta"),
         F.coalesce("_patched", F.lit(False)).alias("_patched"),
-    ).checkpoint(eager=True)  # both the lines and the stock read it
+    )
+    if "line_total" in lines.columns:
+        total = F.when(F.col("_patched"), line_total()).otherwise(F.col("line_total"))
+        updated = updated.withColumn("line_total", total)
+    updated = updated.checkpoint(eager=True)  # both the lines and the stock read it
     delta = updated.filter("_patched").groupBy("product_id").agg(F.sum("_delta").alias("_delta"))
     new_stock = stock.join(delta, "product_id", "left").select(
         "product_id", (F.col("stock") + F.coalesce("_delta", F.lit(0))).alias("stock")

@@ -3,7 +3,9 @@
 The request-driven jobs take the request batch as a DataFrame (built by the
 caller from an inbox, an API log or any other source), apply it with the
 operators in ``operators.stock``, write every affected table to a table
-store and return the per-request outcomes.
+store and return the per-request outcomes.  Inserts, updates and deletes each
+replace the stored table ``order_lines``, which keeps every column and row of
+the lines they were given.
 """
 
 from __future__ import annotations
@@ -45,9 +47,19 @@ def insert_lines(
     products: DataFrame,
     inventory: DataFrame,
 ) -> DataFrame:
-    """Apply line-insert requests; store inserted lines, new stock and outcomes."""
+    """Apply line-insert requests; store the line table with the new lines, new stock and outcomes.
+
+    New lines carry the time of insertion and no tracking number.
+    """
     result = S.insert_order_lines(requests, state_lines, products, product_stock(inventory))
-    store.overwrite("order_lines_inserted", result.inserted)
+    added = result.inserted.withColumns({"line_total": S.line_total(), "modified_date": F.localtimestamp()})
+    added = added.select(
+        *[
+            (F.col(field.name) if field.name in added.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in state_lines.schema
+        ]
+    )
+    store.overwrite("order_lines", state_lines.unionByName(added))
     store.overwrite("product_stock_after_insert", result.stock)
     return store.overwrite("line_insert_outcomes", result.outcomes)
 
@@ -58,19 +70,23 @@ def update_lines(
     """Apply line patches; store the patched line table and adjusted stock."""
     result = S.update_order_lines(lines, patches, product_stock(inventory))
     store.overwrite("product_stock_after_update", result.stock)
-    return store.overwrite("order_lines_patched", result.lines)
+    return store.overwrite("order_lines", result.lines)
 
 
 def delete_lines(store: TableStore, lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply keyed line deletes; store the remaining line table; return outcomes."""
     result = S.delete_order_lines(lines, requests)
-    store.overwrite("order_lines_after_delete", result.lines)
+    store.overwrite("order_lines", result.lines)
     return result.outcomes
 
 
 def fetch_lines(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Lines of the requested orders with return code 0, or a NULL row with code 1."""
-    return S.get_order_lines(lines, order_ids)
+    """Lines of the requested orders with return code 0, or a NULL row with code 1.
+
+    Repeated rows of a line count once; only requested orders are searched for them.
+    """
+    wanted = lines.join(order_ids.select("sales_order_id"), "sales_order_id", "left_semi")
+    return S.get_order_lines(unique_lines(wanted), order_ids)
 
 
 def cascade_delete_orders(spark: SparkSession, source_dir: str, status: int = 6) -> DataFrame:

@@ -200,20 +200,19 @@ ORDER BY d.sales_order_detail_id LIMIT 1
 def most_expensive_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All lines of the order with the largest summed line total (ties to the lower id)."""
     t = Tables(spark, source_dir)
-    lines = unique_lines(
-        t.sales_order_detail.select(
-            "sales_order_id", "sales_order_detail_id", "product_id", "line_total"
-        ),
-        cluster_by="sales_order_id",
+    lines = t.sales_order_detail.select(
+        "sales_order_id", "sales_order_detail_id", "product_id", "line_total"
     )
     top = (
-        lines.groupBy("sales_order_id")
+        unique_lines(lines, cluster_by="sales_order_id")
+        .groupBy("sales_order_id")
         .agg(F.sum("line_total").alias("order_total"))
         .orderBy(F.col("order_total").desc(), "sales_order_id")
         .limit(1)
         .select("sales_order_id")
     )
-    return lines.join(F.broadcast(top), "sales_order_id").select(
+    # one order's lines are picked first, so only they are searched for repeated rows
+    return unique_lines(lines.join(F.broadcast(top), "sales_order_id")).select(
         "sales_order_id", "sales_order_detail_id", "product_id", "line_total"
     )
 
@@ -227,7 +226,8 @@ SELECT l.* FROM l JOIN top USING (sales_order_id)
 
 
 def _order_lines(t: Tables, *cols: str) -> DataFrame:
-    return unique_lines(t.sales_order_detail.select("sales_order_detail_id", *cols))
+    lines = t.sales_order_detail.select("sales_order_detail_id", *cols)
+    return unique_lines(lines, cluster_by="sales_order_id")
 
 
 def order_quantity_stats(spark: SparkSession, source_dir: str) -> DataFrame:

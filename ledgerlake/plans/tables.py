@@ -198,24 +198,27 @@ FROM d
 def insert_missing_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append customers seen in the change feed but absent from the customer table.
 
-    The customer table is kept in the table store, seeded once from the
-    customer accounts.  Existing rows are never updated and a rerun appends
-    nothing.  Returns the rows the feed has added, with each customer's
-    earliest change time.
+    The customer table is kept in the table store with all columns of the
+    customer accounts; each run first adds the accounts that are new since the
+    last one.  Existing rows are never updated and a rerun appends nothing.
+    Returns the rows the feed has added, with each customer's earliest change
+    time.
     """
     t = Tables(spark, source_dir)
     store = TableStore.for_dataset(spark, source_dir)
-    target = store.read("customers")
+    accounts = t.customer_account.withColumns(
+        {"first_seen": F.lit(None).cast(T.TimestampNTZType()), "origin": F.lit("account")}
+    )
+    target = store.read("customer_accounts")
     if target is None:
-        seed = t.customer_account.select(
-            "customer_id",
-            F.lit(None).cast(T.TimestampNTZType()).alias("first_seen"),
-            F.lit("account").alias("origin"),
-        )
-        target = store.overwrite("customers", seed)
+        target = store.overwrite("customer_accounts", accounts)
+    else:
+        new = insert_missing(target, accounts.where("customer_id IS NOT NULL"), ["customer_id"])
+        target = store.append("customer_accounts", new)
     feed = t.customer_address_change.groupBy("customer_id").agg(F.min("changed_at").alias("first_seen"))
     missing = insert_missing(target, feed, ["customer_id"]).withColumn("origin", F.lit("change_feed"))
-    stored = store.append("customers", missing)
+    empty = target.where(F.lit(False))
+    stored = store.append("customer_accounts", empty.unionByName(missing, allowMissingColumns=True))
     return stored.filter(F.col("origin") == "change_feed").select("customer_id", "first_seen")
 
 

@@ -106,6 +106,33 @@ WHERE NOT s.is_manager
 """
 
 
+def department_manager_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each non-manager and current department with its number of managers and their lowest id.
+
+    One row per assignment, however many managers a department has.
+    """
+    current = current_departments(Tables(spark, source_dir).employee)
+    managers = (
+        current.filter("is_manager")
+        .groupBy("department_id")
+        .agg(F.count_distinct("employee_id").alias("managers"), F.min("employee_id").alias("first_manager_id"))
+    )
+    return (
+        current.filter(~F.col("is_manager"))
+        .join(managers, "department_id", "left")
+        .select("employee_id", "department_id", F.coalesce("managers", F.lit(0)).alias("managers"), "first_manager_id")
+    )
+
+
+DEPARTMENT_MANAGER_COUNTS_SQL = _CURRENT_SQL + """
+SELECT s.employee_id, s.department_id, count(DISTINCT m.employee_id) AS managers,
+       min(m.employee_id) AS first_manager_id
+FROM cur s LEFT JOIN cur m ON m.department_id = s.department_id AND m.is_manager
+WHERE NOT s.is_manager
+GROUP BY s.employee_id, s.department_id
+"""
+
+
 def employees_by_name(spark: SparkSession, source_dir: str, fragment: str = "a") -> DataFrame:
     """Employees whose first name contains ``fragment``, case ignored."""
     t = Tables(spark, source_dir)

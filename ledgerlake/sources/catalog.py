@@ -7,6 +7,9 @@ declared schema, so Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.schemas import SCHEMAS, schema_drift
@@ -35,16 +38,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_table_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table, failing when the file's own schema drifted.
+    """Read one raw table, failing when the schema of any of its files drifted.
 
-    Only the Parquet footers are read to compare schemas; no data is scanned.
+    Only the Parquet footer of each file is read; no data is scanned.
     """
-    path = table_path(source_dir, name)
-    actual = spark.read.parquet(path).schema
-    problems = schema_drift(actual, SCHEMAS[name])
+    table = read_table(spark, source_dir, name)
+
+    def drift(file: str) -> list[str]:
+        return schema_drift(spark.read.parquet(unquote(file)).schema, SCHEMAS[name])
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        problems = sorted({problem for found in pool.map(drift, table.inputFiles()) for problem in found})
     if problems:
         raise SchemaDriftError(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return table
 
 
 class Tables:

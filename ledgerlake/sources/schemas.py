@@ -2,7 +2,7 @@
 
 Every reader in the library applies these schemas instead of inferring them, so
 a scan never opens file footers to merge schemas and a drifted file is refused
-by ``check_schema`` rather than silently coerced.
+by ``schema_drift`` rather than silently coerced.
 """
 
 from __future__ import annotations

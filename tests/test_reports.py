@@ -75,6 +75,7 @@ MORE_CASES = [
     (W.manager_headcount, W.MANAGER_HEADCOUNT_SQL),
     (W.managers_over_headcount, W.MANAGERS_OVER_HEADCOUNT_SQL),
     (W.employee_supervisors, W.EMPLOYEE_SUPERVISORS_SQL),
+    (W.department_manager_counts, W.DEPARTMENT_MANAGER_COUNTS_SQL),
     (W.employees_by_name, W.EMPLOYEES_BY_NAME_SQL),
     (W.headcount_share_by_title, W.HEADCOUNT_SHARE_BY_TITLE_SQL),
     (W.classify_org_nodes, W.CLASSIFY_ORG_NODES_SQL),

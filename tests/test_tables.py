@@ -7,6 +7,7 @@ import pytest
 from ledgerlake.operators.calendar import date_dimension
 from ledgerlake.plans import tables as P
 from ledgerlake.sources.catalog import SchemaDriftError, read_table_checked
+from ledgerlake.sources.store import TableStore
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -46,3 +47,22 @@ def test_schema_drift_is_refused(spark, data_root, tmp_path):
     ).write.parquet(str(drifted))
     with pytest.raises(SchemaDriftError):
         read_table_checked(spark, str(tmp_path), "elective_subject")
+
+
+def test_schema_drift_in_a_later_file_is_refused(spark, data_root, tmp_path):
+    folder = str(tmp_path / "elective_subject.parquet")
+    subjects = spark.read.parquet(f"{data_root}/sf0.01/elective_subject.parquet")
+    subjects.coalesce(1).write.parquet(folder)
+    assert read_table_checked(spark, str(tmp_path), "elective_subject").count() == subjects.count()
+    subjects.drop("remaining_seats").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaDriftError, match="missing column remaining_seats"):
+        read_table_checked(spark, str(tmp_path), "elective_subject")
+
+
+def test_customer_table_keeps_all_account_columns(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    added = P.insert_missing_customers(spark, source).count()
+    accounts = spark.read.parquet(f"{source}/customer_account.parquet")
+    customers = TableStore.for_dataset(spark, source).read("customer_accounts")
+    assert customers.where("origin = 'account'").select(accounts.columns).exceptAll(accounts).count() == 0
+    assert customers.count() == accounts.count() + added
