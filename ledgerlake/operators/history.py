@@ -7,9 +7,8 @@ a key's changes into one window partition:
 
 * the first or last change per key is an aggregation (``min``/``max`` of a
   struct), combined map-side;
-* neighbours (the change before or after) come from numbering each key's
-  changes with ``rank_within_groups`` and an equi-join on (key, number), which
-  hash-partitions on both columns and so spreads a hot key evenly.
+* neighbours (the change before or after) are taken inside the ranges of one
+  sort over all changes, which also cut a hot key into even parts.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.ranking import rank_within_groups
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.operators.ranking import neighbours_within_groups, rank_within_groups
 
 
 def first_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
@@ -46,27 +44,7 @@ def with_neighbours(
     boolean ``is_last`` marks the key's final row.  ``order`` must be unique
     per key.
     """
-    ensure_checkpoint_dir(changes.sparkSession)
-    # the numbered rows feed three branches; materializing them keeps the plan
-    # (and the lineage) from repeating the numbering in each
-    numbered = rank_within_groups(changes, [key], order, name="_version").checkpoint(eager=True)
-    nxt = numbered.select(
-        key,
-        (F.col("_version") - 1).alias("_version"),
-        F.lit(False).alias("is_last"),
-        *[F.col(src).alias(dst) for src, dst in (next_cols or {}).items()],
-    )
-    out = numbered.join(nxt, [key, "_version"], "left").withColumn(
-        "is_last", F.coalesce("is_last", F.lit(True))
-    )
-    if prev_cols:
-        prev = numbered.select(
-            key,
-            (F.col("_version") + 1).alias("_version"),
-            *[F.col(src).alias(dst) for src, dst in prev_cols.items()],
-        )
-        out = out.join(prev, [key, "_version"], "left")
-    return out.drop("_version")
+    return neighbours_within_groups(changes, [key], order, next_cols, prev_cols, last="is_last")
 
 
 def _stack(
@@ -310,17 +288,10 @@ def apply_change_requests(
     batch = requests.select(seq, key, value, F.lit(1).alias("_origin"))
     if current is not None:
         batch = batch.unionByName(current.select(seq, key, value, F.lit(0).alias("_origin")))
-    ensure_checkpoint_dir(requests.sparkSession)
-    numbered = rank_within_groups(batch, [key], ["_origin", seq], name="_n").checkpoint(eager=True)
-    prev = numbered.select(
-        key, (F.col("_n") + 1).alias("_n"), F.col(value).alias("_prev")
-    )
-    return (
-        numbered.filter(F.col("_origin") == 1)
-        .join(prev, [key, "_n"], "left")
-        .filter(F.col("_prev").isNull() | (F.col(value) != F.col("_prev")))
-        .select(seq, key, value)
-    )
+    behind = neighbours_within_groups(batch, [key], ["_origin", seq], prev_cols={value: "_prev"})
+    return behind.filter(
+        (F.col("_origin") == 1) & (F.col("_prev").isNull() | (F.col(value) != F.col("_prev")))
+    ).select(seq, key, value)
 
 
 def flag_valid(inserted: DataFrame, key: str, seq: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as H
+from ledgerlake.operators.lines import unique_lines
+from ledgerlake.operators.ranking import running_max_within_groups
 from ledgerlake.sources.catalog import Tables, table_glob
 from ledgerlake.sources.store import TableStore
 from ledgerlake.streaming.change_requests import run_change_request_stream
@@ -270,3 +272,51 @@ SELECT customer_id, count(*) AS changes,
        min(changed_at) AS first_change_at, max(changed_at) AS last_change_at
 FROM l GROUP BY customer_id
 """
+
+
+def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that point to their calendar day and to the customer version in force at the order.
+
+    A version is in force from its change until the customer's next one by arrival.
+    Late changes make versions overlap; the last to arrive then counts, which is the
+    last arrival among all versions that had started by then.  So one pass over versions
+    and orders in time order finds each order's version, without pairing them.  The
+    fact table is replaced as a whole.
+    """
+    t = Tables(spark, source_dir)
+    versions = H.surrogate_keys(address_changes(t), [SEQ], "customer_key")
+    orders = t.sales_order_header.select(KEY, F.col("order_date").alias("at"), "sales_order_id")
+    timeline = versions.select(KEY, F.col(TS).alias("at"), "customer_key").unionByName(orders, allowMissingColumns=True)
+    # at the same moment a version comes before the orders it holds for
+    seen = running_max_within_groups(timeline, [KEY], ["at", F.col("sales_order_id").isNotNull()], "customer_key", "version")
+    placed = seen.filter("sales_order_id IS NOT NULL").select("sales_order_id", KEY, "at", "version")
+    fact = unique_lines(
+        t.sales_order_detail.select("sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "line_total"),
+        cluster_by="sales_order_id",
+    ).join(placed, "sales_order_id")
+    return _store(spark, source_dir).overwrite(
+        "sales_fact",
+        fact.select(
+            "sales_order_detail_id",
+            F.to_date("at").alias("order_day"),
+            KEY,
+            F.col("version").alias("customer_key"),
+            "product_id",
+            "order_qty",
+            "line_total",
+        ),
+    )
+
+
+BUILD_SALES_FACT_SQL = SCD_CHANGES_SQL + """,
+v AS (SELECT customer_id, change_id, row_number() OVER (ORDER BY change_id) AS customer_key, changed_at AS since,
+             lead(changed_at) OVER (PARTITION BY customer_id ORDER BY change_id) AS until FROM c),
+l AS (SELECT DISTINCT * FROM sales_order_detail),
+o AS (SELECT h.sales_order_id, h.customer_id, h.order_date, max(v.customer_key) AS customer_key
+      FROM sales_order_header h LEFT JOIN v ON v.customer_id = h.customer_id AND v.since <= h.order_date
+           AND (v.until IS NULL OR h.order_date < v.until)
+      GROUP BY ALL)
+SELECT l.sales_order_detail_id, o.order_date::DATE AS order_day, o.customer_id, o.customer_key, l.product_id, l.order_qty,
+       l.line_total
+FROM l JOIN o USING (sales_order_id)
+"""

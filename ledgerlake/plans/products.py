@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.dates import days_between
 from ledgerlake.functions.text import ci_equals, ci_startswith
+from ledgerlake.operators.baskets import pair_counts
 from ledgerlake.operators.lines import unique_lines
 from ledgerlake.operators.sequences import prime_numbers
 from ledgerlake.sources.catalog import Tables
@@ -349,3 +350,35 @@ c AS (SELECT range AS k FROM range(2, (SELECT lim FROM n) + 1))
 SELECT k::BIGINT AS prime FROM c
 WHERE NOT EXISTS (SELECT 1 FROM range(2, CAST(floor(sqrt(c.k)) AS BIGINT) + 1) d(x) WHERE c.k % d.x = 0)
 """
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_baskets: int = 3) -> DataFrame:
+    """Pairs of products in at least ``min_baskets`` orders, with support, confidence both ways and lift.
+
+    Orders count with all their different products, also those without a header.
+    """
+    lines = Tables(spark, source_dir).sales_order_detail.select("sales_order_id", "product_id").distinct()
+    orders = lines.select("sales_order_id").distinct().count()
+    share_a, share_b = F.col("baskets_a") / orders, F.col("baskets_b") / orders
+    return pair_counts(lines, "sales_order_id", "product_id", min_baskets).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        "baskets",
+        (F.col("baskets") / orders).alias("support"),
+        (F.col("baskets") / F.col("baskets_a")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("baskets_b")).alias("confidence_ba"),
+        (F.col("baskets") / orders / (share_a * share_b)).alias("lift"),
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT sales_order_id, product_id FROM sales_order_detail),
+n AS (SELECT count(DISTINCT sales_order_id) AS n FROM l),
+h AS (SELECT product_id, count(*) AS held FROM l GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+      FROM l a JOIN l b ON a.sales_order_id = b.sales_order_id AND a.product_id < b.product_id
+      GROUP BY ALL HAVING count(*) >= 3)
+SELECT product_a, product_b, baskets, baskets / n AS support, baskets / a.held AS confidence_ab,
+       baskets / b.held AS confidence_ba, (baskets / n) / ((a.held / n) * (b.held / n)) AS lift
+FROM p, n JOIN h a ON a.product_id = product_a JOIN h b ON b.product_id = product_b
+"""

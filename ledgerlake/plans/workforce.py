@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.numeric import percent
 from ledgerlake.functions.text import ci_contains
+from ledgerlake.operators.hierarchy import roll_up_hierarchy
 from ledgerlake.operators.ranking import rank_within_groups
 from ledgerlake.sources.catalog import Tables
 
@@ -314,3 +315,32 @@ SELECT position,
        max(first_name) FILTER (WHERE person_type = 'SC') AS store_contact_name
 FROM r GROUP BY position
 """
+
+
+def reporting_line_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per employee: the managers above them, their direct reports, and the number and summed
+    pay rate of all reports below them, through every level of the reporting tree."""
+    staff = Tables(spark, source_dir).employee.select("business_entity_id", "manager_id", "pay_rate")
+    return roll_up_hierarchy(staff, "business_entity_id", "manager_id", "pay_rate").select(
+        F.col("business_entity_id").alias("employee_id"),
+        F.col("above").alias("managers_above"),
+        F.col("direct").alias("direct_reports"),
+        F.col("below").alias("all_reports"),
+        F.col("amount_below").alias("reports_pay"),
+    )
+
+
+REPORTING_LINE_ROLLUP_SQL = """
+WITH RECURSIVE line AS (
+  SELECT e.business_entity_id AS e, e.manager_id AS m FROM employee e JOIN employee b ON b.business_entity_id = e.manager_id
+  WHERE e.manager_id <> e.business_entity_id),
+up AS (SELECT e, m FROM line UNION SELECT up.e, line.m FROM up JOIN line ON line.e = up.m),
+pairs AS (SELECT e, m FROM up WHERE e <> m)
+SELECT business_entity_id AS employee_id,
+       (SELECT count(*) FROM pairs WHERE e = business_entity_id) AS managers_above,
+       (SELECT count(*) FROM line WHERE m = business_entity_id) AS direct_reports,
+       (SELECT count(*) FROM pairs WHERE m = business_entity_id) AS all_reports,
+       (SELECT coalesce(sum(r.pay_rate), 0) FROM pairs JOIN employee r ON r.business_entity_id = pairs.e
+        WHERE pairs.m = employee.business_entity_id)::DECIMAL(20,2) AS reports_pay
+FROM employee
+"""

@@ -20,6 +20,7 @@ CASES = [
     (P.apply_subject_change_requests, P.APPLY_SUBJECT_CHANGE_REQUESTS_SQL),
     (P.current_subject_allotments, P.CURRENT_SUBJECT_ALLOTMENTS_SQL),
     (P.change_feed_quality, P.CHANGE_FEED_QUALITY_SQL),
+    (P.build_sales_fact, P.BUILD_SALES_FACT_SQL),
     (P.stream_subject_change_requests, P.STREAM_SUBJECT_CHANGE_REQUESTS_SQL),
 ]
 

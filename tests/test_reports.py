@@ -23,6 +23,7 @@ CASES = [
     (C.city_product_buyers, C.CITY_PRODUCT_BUYERS_SQL),
     (C.product_buyers, C.PRODUCT_BUYERS_SQL),
     (C.customer_360, C.CUSTOMER_360_SQL),
+    (C.customer_cohort_retention, C.CUSTOMER_COHORT_RETENTION_SQL),
     (O.sales_by_country, O.SALES_BY_COUNTRY_SQL),
     (O.top_countries, O.TOP_COUNTRIES_SQL),
     (O.sales_by_employee, O.SALES_BY_EMPLOYEE_SQL),
@@ -72,6 +73,7 @@ MORE_CASES = [
     (P.top_distinct_list_prices, P.TOP_DISTINCT_LIST_PRICES_SQL),
     (P.restock_report, P.RESTOCK_REPORT_SQL),
     (P.prime_series, P.PRIME_SERIES_SQL),
+    (P.products_bought_together, P.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (W.manager_headcount, W.MANAGER_HEADCOUNT_SQL),
     (W.managers_over_headcount, W.MANAGERS_OVER_HEADCOUNT_SQL),
     (W.employee_supervisors, W.EMPLOYEE_SUPERVISORS_SQL),
@@ -83,6 +85,7 @@ MORE_CASES = [
     (W.zero_stripped_pay_error, W.ZERO_STRIPPED_PAY_ERROR_SQL),
     (W.swap_name_columns, W.SWAP_NAME_COLUMNS_SQL),
     (W.ranked_pivot_names, W.RANKED_PIVOT_NAMES_SQL),
+    (W.reporting_line_rollup, W.REPORTING_LINE_ROLLUP_SQL),
 ]
 
 MORE_ORDERED = {P.products_sorted, P.revenue_by_product, P.products_per_vendor, W.employees_outranked_by_manager}
