@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ranking import neighbours_within_groups, rank_within_groups
+from ledgerlake.session import ensure_checkpoint_dir
 
 
 def first_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
@@ -190,6 +191,26 @@ def scd2(
     return _versioned(changes, key, seq, attrs, effective, dim, surrogate, None, skip_unchanged)
 
 
+def scd2_batch(
+    current: DataFrame | None, changes: DataFrame, key: str, seq: str, attrs: list[str], effective: str, surrogate: str, batch: int
+) -> DataFrame:
+    """The versions that a batch of changes closes or opens on top of the ``current`` ones.
+
+    ``changes`` come with their ``surrogate`` keys.  ``opened_batch`` and ``closed_batch``
+    name the batches that opened and closed a version.
+    """
+    cols = [seq, surrogate, key, *attrs]
+    stacked = changes.select(*cols, F.col(effective).alias("start_ts"), F.lit(batch).alias("opened_batch"), F.lit(1).alias("_origin"))
+    if current is not None:
+        stacked = stacked.unionByName(current.select(*cols, "start_ts", "opened_batch", F.lit(0).alias("_origin")))
+    versions = with_neighbours(
+        stacked, key, ["_origin", seq], next_cols={"start_ts": "end_ts", "opened_batch": "closed_batch"}
+    )
+    return versions.select(
+        *cols, "start_ts", "end_ts", F.col("is_last").alias("is_current"), "opened_batch", "closed_batch"
+    )
+
+
 def scd3(
     changes: DataFrame,
     key: str,
@@ -300,3 +321,15 @@ def flag_valid(inserted: DataFrame, key: str, seq: str) -> DataFrame:
     return inserted.join(last, [key, seq], "left").withColumn(
         "is_valid", F.coalesce("is_valid", F.lit(False))
     )
+
+
+def extend_history(history: DataFrame, requests: DataFrame, key: str, value: str, seq: str) -> DataFrame:
+    """A validity-flagged history after more requests: ``seq, key, value, is_valid``.
+
+    The valid row of a key that gets a new one becomes invalid; no other row changes.
+    """
+    ensure_checkpoint_dir(history.sparkSession)
+    inserted = apply_change_requests(requests, key, value, seq, current=history.filter("is_valid")).checkpoint()
+    replaced = inserted.select(key).distinct().withColumn("_replaced", F.lit(True))
+    kept = history.join(replaced, key, "left").withColumn("is_valid", F.col("is_valid") & F.col("_replaced").isNull())
+    return kept.select(seq, key, value, "is_valid").unionByName(flag_valid(inserted, key, seq))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.allocation import Allocation, allocate_by_preference
+from ledgerlake.plans.history import consume_requests, subject_requests
 from ledgerlake.sources.catalog import Tables
 from ledgerlake.sources.store import TableStore
 
@@ -81,3 +82,23 @@ def allocation_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count(F.when(F.col("preference").isNull(), True)).alias("unallotted"),
         )
     )
+
+
+def elective_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allot electives, apply the change-request inbox on top, and list each student's allotted and current subject.
+
+    The stored history starts with the allotments; later runs keep them and apply only
+    requests that were not consumed before.
+    """
+    t = Tables(spark, source_dir)
+    store = TableStore.for_dataset(spark, source_dir)
+    started = store.committed("elective_roster") is not None
+    allotments = None if started else allocate_students(t).allotments
+    history = consume_requests(store, "elective_roster", subject_requests(t), start=allotments)
+    allotted, valid = F.col("request_id").isNull(), F.col("is_valid")
+    return history.groupBy("student_id").agg(
+        F.max(F.when(allotted, F.col("subject_id"))).alias("allotted_subject_id"),
+        F.max(F.when(valid, F.col("subject_id"))).alias("current_subject_id"),
+        F.count("request_id").alias("changes"),
+        F.max(F.when(valid, F.col("request_id"))).alias("request_id"),
+    )

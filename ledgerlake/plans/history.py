@@ -15,7 +15,7 @@ from ledgerlake.operators import history as H
 from ledgerlake.operators.lines import unique_lines
 from ledgerlake.operators.ranking import running_max_within_groups
 from ledgerlake.sources.catalog import Tables, table_glob
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.store import BucketedTable, TableStore
 from ledgerlake.streaming.change_requests import run_change_request_stream
 
 KEY, SEQ, TS = "customer_id", "change_id", "changed_at"
@@ -166,15 +166,36 @@ def subject_history(requests: DataFrame) -> DataFrame:
     )
 
 
-def apply_subject_change_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the whole inbox to an empty allotment history and store it.
+def consume_requests(store: TableStore, name: str, inbox: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Apply the requests of ``inbox`` that the stored history ``name`` has not consumed yet.
 
-    The stored history records which requests it consumed (every inserted
-    row names its request); the streaming job keeps a separate log so that
-    no request applies twice across micro-batches.
+    The history and the ids of all consumed requests are committed together, so no
+    request applies twice, whenever a run stops.  ``start`` holds the
+    (``student_id``, ``subject_id``) that are valid before the first request.  Returns the
+    stored history; rows from ``start`` have no ``request_id``.
     """
-    history = subject_history(subject_requests(Tables(spark, source_dir)))
-    return _store(spark, source_dir).overwrite("subject_allotment_history", history)
+    saved = store.committed(name)
+    if saved is None:
+        first = start if start is not None else inbox.where(F.lit(False))
+        history = first.select(
+            F.lit(None).cast("long").alias("request_id"), "student_id", "subject_id", F.lit(True).alias("is_valid")
+        )
+        fresh, consumed = inbox, inbox.select("request_id")
+    else:
+        history = saved["history"]
+        fresh = inbox.join(saved["consumed"], "request_id", "left_anti")
+        if fresh.isEmpty():
+            return history
+        consumed = saved["consumed"].unionByName(fresh.select("request_id"))
+    extended = H.extend_history(history, fresh, "student_id", "subject_id", "request_id")
+    return store.commit(name, {"history": extended, "consumed": consumed})["history"]
+
+
+def apply_subject_change_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the inbox's new requests to the stored allotment history, which starts empty."""
+    return consume_requests(
+        _store(spark, source_dir), "subject_allotment_history", subject_requests(Tables(spark, source_dir))
+    )
 
 
 SUBJECT_HISTORY_SQL = """
@@ -320,3 +341,33 @@ SELECT l.sales_order_detail_id, o.order_date::DATE AS order_day, o.customer_id,
        l.line_total
 FROM l JOIN o USING (sales_order_id)
 """
+
+
+def apply_address_batch(dimension: BucketedTable, changes: DataFrame, batch: int) -> DataFrame:
+    """Apply a batch of address changes to the stored type 2 dimension; return the whole dimension.
+
+    Only the buckets of the customers in the batch are read and written.  New
+    versions continue the numbering of ``customer_key``.
+    """
+    stored = dimension.read()
+    last = 0 if stored is None else stored.agg(F.max("customer_key")).first()[0]
+    keyed = H.surrogate_keys(changes, [SEQ], "_number").withColumn("customer_key", F.col("_number") + last)
+    touched = dimension.buckets_of(changes)
+    before = dimension.read(touched)
+    current = None if before is None else before.filter("is_current")
+    versions = H.scd2_batch(current, keyed, KEY, SEQ, ATTRS, TS, "customer_key", batch)
+    if before is not None:
+        versions = before.filter("NOT is_current").unionByName(versions)
+    dimension.replace(versions, touched, order=SEQ)
+    stored = dimension.read()
+    return versions if stored is None else stored
+
+
+def require_same_rows(one: DataFrame, other: DataFrame) -> None:
+    """Fail unless both tables hold the same rows, in any order, compared by count and summed row hashes."""
+    def totals(table: DataFrame):
+        hashes = [F.sum(F.xxhash64(F.lit(seed), *table.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+        return table.agg(F.count(F.lit(1)), *hashes).first()
+
+    if totals(one) != totals(other.select(one.columns)):
+        raise ValueError("the tables differ")

@@ -10,7 +10,7 @@ the lines they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,18 +52,24 @@ def insert_lines(
     New lines carry the time of insertion and no tracking number.
     """
     result = S.insert_order_lines(requests, state_lines, products, product_stock(inventory))
-    added = result.inserted.withColumns({"line_total": S.line_total(), "modified_date": F.localtimestamp()})
-    added = added.select(
-        *[
-            (F.col(field.name) if field.name in added.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in state_lines.schema
-        ]
-    )
-    store.overwrite("order_lines", state_lines.unionByName(added))
+    store.overwrite("order_lines", _with_new_lines(state_lines, result.inserted))
     store.overwrite("product_stock_after_insert", result.stock)
     return store.overwrite("line_insert_outcomes", result.outcomes)
 
 
+def _with_new_lines(lines: DataFrame, inserted: DataFrame) -> DataFrame:
+    """``lines`` and the inserted ones, which get the time of insertion and NULL in unknown columns."""
+    added = inserted.withColumns({"line_total": S.line_total(), "modified_date": F.localtimestamp()})
+    return lines.unionByName(
+        added.select(
+            *[
+                (F.col(field.name) if field.name in added.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in lines.schema
+            ]
+        )
+    )
+
+
 def update_lines(
     store: TableStore, lines: DataFrame, patches: DataFrame, inventory: DataFrame
 ) -> DataFrame:
@@ -119,3 +125,75 @@ WHERE d.sales_order_id IS NULL OR d.sales_order_id NOT IN (
 def order_lines(t: Tables) -> DataFrame:
     """The line table with repeated rows counted once."""
     return unique_lines(t.sales_order_detail)
+
+
+ORDER_BOOK = "order_book"
+
+
+def open_order_book(store: TableStore, lines: DataFrame, inventory: DataFrame) -> None:
+    """Start the stored order lines and their products' stock, which batches then change together."""
+    outcomes = store.spark.createDataFrame([], "action string, request_id long, outcome string, lines long")
+    store.commit(ORDER_BOOK, {"lines": lines, "stock": product_stock(inventory), "outcomes": outcomes})
+
+
+def apply_line_batch(store: TableStore, action: str, requests: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Apply a batch of line requests to what the batches before left; return the stored lines.
+
+    ``action`` is ``insert`` (requests are lines with order, product and quantity; prices
+    and offers come from the lines and ``products``), ``update`` (patches per order and product) or
+    ``delete`` (orders and products).  Lines, stock and the outcome of every request so
+    far are committed together: a batch that fails midway leaves the last state whole.
+    """
+    book = store.committed(ORDER_BOOK)
+    lines, stock = book["lines"], book["stock"]
+    if action == "insert":
+        result = S.insert_order_lines(requests, lines, products, stock)
+        lines, stock = _with_new_lines(lines, result.inserted), result.stock
+        taken = F.col("status").startswith("inserted").cast("long")
+        outcomes = result.outcomes.select(F.col("sales_order_detail_id").alias("request_id"), F.col("status").alias("outcome"), taken.alias("lines"))
+    elif action == "update":
+        held = lines.groupBy("sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
+        result = S.update_order_lines(lines, requests, stock)
+        lines, stock = result.lines, result.stock
+        outcomes = requests.join(held, ["sales_order_id", "product_id"], "left").select(
+            F.col("patch_id").alias("request_id"),
+            F.when(F.col("lines").isNull(), "no_line").otherwise("updated").alias("outcome"),
+            F.coalesce("lines", F.lit(0)).alias("lines"),
+        )
+    elif action == "delete":
+        result = S.delete_order_lines(lines, requests)
+        lines = result.lines
+        outcomes = result.outcomes.select(
+            "request_id",
+            F.when(F.col("return_code") == 0, "deleted").otherwise("no_line").alias("outcome"),
+            F.col("deleted_lines").alias("lines"),
+        )
+    else:
+        raise ValueError(f"unknown action: {action}")
+    outcomes = book["outcomes"].unionByName(outcomes.withColumn("action", F.lit(action)))
+    return store.commit(ORDER_BOOK, {"lines": lines, "stock": stock, "outcomes": outcomes})["lines"]
+
+
+def stock_ledger(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Opening stock, accepted quantity and closing stock per product and day with requests.
+
+    ``requests`` holds ``sales_order_detail_id`` (the order of judgement, whatever the day),
+    ``product_id``, ``order_qty`` and ``day``.  Products without stock rows accept nothing
+    and have NULL stock.
+    """
+    stock = product_stock(inventory)
+    judged = S.admit_against_stock(requests, stock, "sales_order_detail_id", "product_id", "order_qty").outcomes
+    accepted = judged.filter("accepted").select("sales_order_detail_id", F.lit(True).alias("accepted"))
+    daily = (
+        requests.join(accepted, "sales_order_detail_id", "left")
+        .groupBy("product_id", "day")
+        .agg(F.coalesce(F.sum(F.when(F.col("accepted"), F.col("order_qty"))), F.lit(0)).alias("accepted_qty"))
+    )
+    # at most one row per day is left of each product
+    so_far = F.sum("accepted_qty").over(Window.partitionBy("product_id").orderBy("day"))
+    closing = F.col("stock") - F.col("so_far")
+    return (
+        daily.withColumn("so_far", so_far)
+        .join(stock, "product_id", "left")
+        .select("product_id", "day", (closing + F.col("accepted_qty")).alias("opening_stock"), "accepted_qty", closing.alias("closing_stock"))
+    )

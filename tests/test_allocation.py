@@ -102,3 +102,24 @@ def test_allocation_by_branch_matches_model(spark, data_root):
         want[key] = (s + 1, al + (got is not None), fc + (got is not None and got[1] == 1), un + (got is None))
     rows = P.allocation_by_branch(spark, source).collect()
     assert {(r.branch, r.section): (r.students, r.allotted, r.first_choice, r.unallotted) for r in rows} == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_roster_matches_model_and_a_rerun_changes_nothing(spark, data_root, dataset):
+    source = f"{data_root}/{dataset}"
+    apps = pq.read_table(f"{source}/student_application.parquet").to_pylist()
+    subj = pq.read_table(f"{source}/elective_subject.parquet").to_pylist()
+    inbox = {r["request_id"]: r for r in pq.read_table(f"{source}/subject_change_request.parquet").to_pylist()}
+    allotted = model(
+        {a["student_id"]: a["gpa"] for a in apps},
+        {a["student_id"]: [(p["preference"], p["subject_id"]) for p in a["preferences"]] for a in apps},
+        {s["subject_id"]: s["max_seats"] for s in subj},
+    )
+    want = {student: [subject, subject, 0, None] for student, (subject, _) in allotted.items()}
+    for number in sorted(inbox):
+        student, subject = inbox[number]["student_id"], inbox[number]["subject_id"]
+        row = want.setdefault(student, [None, None, 0, None])
+        if row[1] != subject:
+            row[1:] = [subject, row[2] + 1, number]
+    for _ in range(2):
+        assert {r[0]: list(r[1:]) for r in P.elective_roster(spark, source).collect()} == want

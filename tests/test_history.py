@@ -5,8 +5,11 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import history as H
 from ledgerlake.plans import history as P
+from ledgerlake.sources.store import BucketedTable, TableStore
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -172,3 +175,46 @@ def test_skip_unchanged_records_only_real_changes(spark):
     cur, hist = H.scd4(ch, "customer_id", "change_id", attrs, "changed_at", skip_unchanged=True)
     assert sorted(r.change_id for r in hist.collect()) == [1, 3]
     assert [r.change_id for r in cur.collect()] == [5]
+
+
+def test_address_batches_on_a_stored_dimension_equal_one_run(spark, tmp_path):
+    rng = random.Random(8)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, 1 if rng.random() < 0.4 else rng.randrange(30), rng.choice(["Ann", None]), str(i % 3), t0 + dt.timedelta(days=rng.randrange(50)))
+        for i in range(1, 301)
+    ]
+    changes = _changes(spark, rows)
+    dimension = BucketedTable(TableStore(spark, str(tmp_path)), "dim", "customer_id", buckets=8)
+    for batch, (low, high) in enumerate([(1, 120), (121, 125), (126, 300)], 1):
+        stored = P.apply_address_batch(dimension, changes.filter(F.col("change_id").between(low, high)), batch)
+    once = H.scd2(changes, "customer_id", "change_id", P.ATTRS, "changed_at", surrogate="customer_key")
+    P.require_same_rows(once, stored)
+    with pytest.raises(ValueError):
+        P.require_same_rows(once, stored.filter("change_id > 1"))
+    batch_of = {i: 1 + (i > 120) + (i > 125) for i in range(1, 301)}
+    following, last = {}, {}
+    for row in rows:
+        following[last.get(row[1])] = row[0]
+        last[row[1]] = row[0]
+    for r in stored.collect():
+        assert r.opened_batch == batch_of[r.change_id]
+        assert r.closed_batch == batch_of.get(following.get(r.change_id))
+
+
+def test_requests_are_consumed_once_over_several_runs(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    schema = "request_id long, student_id long, subject_id string"
+    rows = [(1, 7, "a"), (2, 7, "a"), (3, 7, "b"), (4, 8, "c"), (5, 7, "a"), (6, 9, "x")]
+    start = spark.createDataFrame([(7, "a"), (9, "z")], "student_id long, subject_id string")
+
+    def run(upto):
+        history = P.consume_requests(store, "h", spark.createDataFrame(rows[:upto], schema), start=start)
+        return sorted(map(tuple, history.collect()), key=str)
+
+    run(3)
+    want = [(3, 7, "b", False), (4, 8, "c", True), (5, 7, "a", True), (6, 9, "x", True), (None, 7, "a", False), (None, 9, "z", False)]
+    assert run(6) == want
+    versions = len(store._committed("h", "record/"))
+    assert run(6) == want
+    assert len(store._committed("h", "record/")) == versions
