@@ -4,21 +4,19 @@ The rule is sequential: in priority order, each candidate takes their
 best-ranked option that still has a seat.  Because every option ranks the
 candidates the same way (by the common priority), this serial dictatorship
 gives the same matching as deferred acceptance, which runs in parallel
-rounds whose only state is one *cutoff* per option:
-
-1. Options without seats are dropped; every other option starts open.
-2. Each candidate applies to their best-ranked option whose cutoff admits them.
-3. Each over-subscribed option tightens its cutoff to its capacity-th best
-   applicant.
-4. Repeat until no option is over-subscribed.
-
-Cutoffs only tighten, and each tightening rejects at least one
-(candidate, option) pair for good, so the loop ends after at most
-(number of pairs + 1) rounds; in practice after a handful.  Each round is a
-few distributed aggregations; the cutoff table (one row per over-subscribed
-option) is checkpointed to cut lineage.  The capacity-th best applicant of an
-option is found with ``rank_within_groups``, so an option that most
-candidates want does not become one task.
+rounds:
+
+1. Options without seats are dropped.  Each candidate applies to their best-ranked option.
+2. Each option holds its best applicants up to its capacity and displaces the others.
+3. Only displaced candidates apply again, to their best-ranked option that is
+   not full or whose last holder they beat.
+4. Repeat until nobody is displaced.
+
+An option's last holder only improves, so who is displaced never gets that
+option back, and the loop ends; in practice after a handful of rounds.  After the
+first round the preferences of displaced candidates alone are read.  Applicants
+are ordered with ``rank_within_groups``, which also cuts the lineage of each
+round, so an option that most candidates want does not become one task.
 """
 
 from __future__ import annotations
@@ -74,45 +72,25 @@ def allocate_by_preference(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
-    cutoffs = choices.select(option, F.col("prio").alias("cutoff")).where(F.lit(False))
+    applied = _best_choice(choices, candidate, option, rank, capacity)
     rounds = 0
     while True:
         rounds += 1
-        applied = _applications(choices, cutoffs, candidate, option, rank, capacity).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        # the capacity-th and (capacity+1)-th best applicants of each option: an option
-        # with the latter is over-subscribed and tightens to the former
-        ranked = rank_within_groups(
-            applied.select(option, capacity, "prio"), [option], ["prio"], "_rank"
-        )
-        tightened = (
-            ranked.filter(F.col("_rank").between(F.col(capacity), F.col(capacity) + 1))
-            .groupBy(option)
-            .agg(
-                F.max("_rank").alias("_last"),
-                F.max(capacity).alias("_cap"),
-                F.min(F.struct("_rank", "prio"))["prio"].alias("cutoff"),
-            )
-            .filter(F.col("_last") > F.col("_cap"))
-            .select(option, "cutoff")
-            .checkpoint(eager=True)
-        )
-        if tightened.isEmpty():
+        ranked = rank_within_groups(applied, [option], ["prio"], "_rank")
+        displaced = ranked.filter(F.col("_rank") > F.col(capacity))
+        if displaced.isEmpty():
             break
-        if rounds > 100 and rounds > choices.count() + 1:
-            raise RuntimeError("allocation did not converge; cutoffs are not tightening")
-        cutoffs = (
-            cutoffs.join(tightened.select(option), option, "left_anti")
-            .unionByName(tightened)
-            .checkpoint(eager=True)
+        last_held = ranked.filter(F.col("_rank") == F.col(capacity)).select(option, F.col("prio").alias("cutoff"))
+        reachable = (
+            choices.join(displaced.select(candidate), candidate, "left_semi")
+            .join(last_held, option, "left")
+            .filter(F.col("cutoff").isNull() | (F.col("prio") < F.col("cutoff")))
         )
-        applied.unpersist()
+        held = ranked.filter(F.col("_rank") <= F.col(capacity)).drop("_rank")
+        applied = held.unionByName(_best_choice(reachable, candidate, option, rank, capacity))
 
-    # the final applications back every returned frame; a checkpoint keeps them
-    # without holding cached blocks after this call
-    final = applied.checkpoint(eager=True)
-    applied.unpersist()
+    # the final holders back every returned frame and rest on the last ranking's written rows
+    final = ranked
     choices.unpersist()
     allotments = final.select(candidate, option, rank)
     unallocated = candidates.join(allotments.select(candidate), candidate, "left_anti")
@@ -132,14 +110,7 @@ def allocate_by_preference(
     return Allocation(allotments, unallocated, remaining, rounds)
 
 
-def _applications(
-    choices: DataFrame, cutoffs: DataFrame, candidate: str, option: str, rank: str, capacity: str
-) -> DataFrame:
-    """Each candidate's best-ranked option whose cutoff admits them."""
-    admitted = choices.join(cutoffs, option, "left").filter(
-        F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))
-    )
-    best = admitted.groupBy(candidate).agg(
-        F.min(F.struct(rank, option, capacity, "prio")).alias("b")
-    )
+def _best_choice(choices: DataFrame, candidate: str, option: str, rank: str, capacity: str) -> DataFrame:
+    """Each candidate's best-ranked option among the given choices."""
+    best = choices.groupBy(candidate).agg(F.min(F.struct(rank, option, capacity, "prio")).alias("b"))
     return best.select(candidate, "b.*")

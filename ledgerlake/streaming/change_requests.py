@@ -4,9 +4,10 @@ Each micro-batch is applied to the stored allotment history with
 ``foreachBatch``:
 
 * the history lives in the table store as an append-only *log* of inserted
-  rows, one folder per batch (``log/batch=<id>``), and a log of the request
-  ids each batch consumed (``seen/batch=<id>``);
-* batch ``n`` reads only the folders of batches before ``n``, drops requests
+  rows, one folder per batch and bucket of students (``log/batch=<id>/bucket=<n>``),
+  and a log of the request ids each batch consumed, cut the same way;
+* batch ``n`` reads only the buckets of its own students from the folders of
+  batches before ``n``, drops requests
   already seen, starts from each student's valid row and writes its own two
   folders with ``overwrite``, so replaying batch ``n`` rewrites the same rows;
 * the streaming checkpoint records which input files were committed, so a
@@ -29,20 +30,34 @@ LOG = "subject_history_log"
 SEEN = "subject_requests_seen"
 
 
-def _read_before(store: TableStore, name: str, batch_id: int) -> DataFrame | None:
+BUCKETS = 32
+
+
+def _read_before(store: TableStore, name: str, batch_id: int, buckets: list[int]) -> DataFrame | None:
     df = store.read(name)
     if df is None or "batch" not in df.columns:
         return None
-    return df.filter(F.col("batch") < batch_id).drop("batch")
+    return df.filter((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
+
+
+def _write(store: TableStore, name: str, batch_id: int, rows: DataFrame) -> None:
+    """Write one batch's folder, a file or more for each bucket of students."""
+    placed = rows.withColumn("bucket", _bucket()).repartitionByRange("bucket", "request_id")
+    placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{store.path(name)}/batch={batch_id}")
+
+
+def _bucket():
+    return F.pmod(F.hash("student_id"), F.lit(BUCKETS))
 
 
 def apply_request_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of requests on top of the history of earlier batches."""
     requests = batch.select("request_id", "student_id", "subject_id").dropDuplicates(["request_id"])
-    seen = _read_before(store, SEEN, batch_id)
+    buckets = sorted(r[0] for r in requests.select(_bucket()).distinct().collect())
+    seen = _read_before(store, SEEN, batch_id, buckets)
     if seen is not None:
         requests = requests.join(seen.select("request_id"), "request_id", "left_anti")
-    log = _read_before(store, LOG, batch_id)
+    log = _read_before(store, LOG, batch_id, buckets)
     current = None
     if log is not None:
         # only the students in this batch need their valid row
@@ -53,8 +68,8 @@ def apply_request_batch(store: TableStore, batch: DataFrame, batch_id: int) -> N
             .select("v.request_id", "student_id", "v.subject_id")
         )
     inserted = apply_change_requests(requests, "student_id", "subject_id", "request_id", current=current)
-    requests.select("request_id").write.mode("overwrite").parquet(store.path(f"{SEEN}/batch={batch_id}"))
-    inserted.write.mode("overwrite").parquet(store.path(f"{LOG}/batch={batch_id}"))
+    _write(store, SEEN, batch_id, requests.select("request_id", "student_id"))
+    _write(store, LOG, batch_id, inserted)
 
 
 def stored_history(store: TableStore) -> DataFrame | None:
@@ -62,7 +77,7 @@ def stored_history(store: TableStore) -> DataFrame | None:
     log = store.read(LOG)
     if log is None:
         return None
-    return flag_valid(log.drop("batch"), "student_id", "request_id").select(
+    return flag_valid(log.drop("batch", "bucket"), "student_id", "request_id").select(
         "request_id", "student_id", "subject_id", "is_valid"
     )
 
