@@ -29,8 +29,8 @@ from ledgerlake.llm.text_arrays import sliced
 
 PARTS = 32  # runs of a task, by side B's id
 FAN_IN = 64  # runs merged at once
-RUN_LINKS = 1 << 21  # links that a task holds before it writes runs
-CACHED_CHARS = 1 << 25
+RUN_LINKS = 1 << 20  # links that a task holds before it writes runs
+KNOWN_PIECES, KNOWN_CHARS = 300_000, 1 << 24  # how much a Python worker remembers
 
 # Neither side has a token across the start of a single space.
 _CUT = re.compile(r"(?<=\S)(?= [^ ])")
@@ -82,11 +82,11 @@ class Aligner:
 
     def places(self, pieces: list[str]) -> np.ndarray:
         """Where each piece's alignment is kept."""
-        if self.chars > CACHED_CHARS:
+        if len(self.known) > KNOWN_PIECES or self.chars > KNOWN_CHARS:
             self.clear()
         new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
         if new:
-            a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
+            a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
             b = self.b.encode([piece[1:] for piece in new], num_threads=1)
             links, sizes = [], []
             for piece, a_ids, b_ids in zip(new, a, b, strict=True):
