@@ -46,32 +46,50 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted word hashes
+        self.entry = np.zeros(0, np.int64)  # where each word's ids are
+        self.used = np.zeros(0, bool)  # met again since it was learnt
         self.ids = np.zeros(0, np.uint32)
         self.at = np.zeros(1, np.int64)
 
+    def forget(self) -> None:
+        """Keep only words that were met again, or none if that is most of them."""
+        entry, keys = self.entry[self.used], self.keys[self.used]
+        if 2 * len(keys) > len(self.keys):
+            self.clear()
+            return
+        counts = self.at[entry + 1] - self.at[entry]
+        self.ids = self.ids[_ragged(self.at[entry], counts)]
+        self.at = np.concatenate([[0], np.cumsum(counts)])
+        self.keys, self.entry, self.used = keys, np.arange(len(keys)), np.zeros(len(keys), bool)
+
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and the number of tokens of each word."""
         hashes, index, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.clear()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        if len(self.keys) > CACHED_WORDS:
+            self.forget()
+        at = np.searchsorted(self.keys, hashes)
+        known = np.append(self.keys, np.uint64(0))[at] == hashes
+        known &= at < len(self.keys)
+        self.used[at[known]] = True
+        new = np.flatnonzero(~known)
+        if len(new):
             data = words.data.tobytes()
             spans = zip(words.start[index[new]].tolist(), words.end[index[new]].tolist(), strict=True)
             texts = [data[a:b].decode() for a, b in spans]
-            encoded = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            self.known.update(zip([keys[i] for i in new], range(len(self.known), len(self.known) + len(new)), strict=True))
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             added = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+            self.entry = np.insert(self.entry, at[new], len(self.at) - 1 + np.arange(len(new)))
+            self.used = np.insert(self.used, at[new], False)
+            self.keys = np.insert(self.keys, at[new], hashes[new])
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate([self.ids, added])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+            at = np.searchsorted(self.keys, hashes)
+        entry = self.entry[at][place]
         counts = self.at[entry + 1] - self.at[entry]
         return self.ids[_ragged(self.at[entry], counts)], counts
 

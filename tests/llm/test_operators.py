@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from ledgerlake.llm import (
     toxicity,
     url_filters,
 )
+from ledgerlake.llm.text_arrays import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, line string, id long, score double"
@@ -139,6 +141,18 @@ def test_packing_is_an_exact_round_trip(documents, texts):
         assert ends[-1] <= 2048
 
 
+def test_words_have_the_tokenizer_s_ids_whatever_was_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(3)
+    usual = ["hello", "<|endoftext|>", "a<|startoftext|>b", "É", "it's"]
+    for _ in range(40):
+        text = " ".join([*rng.choices(usual, k=5), *made_up_text(rng, rng.choice([0, 3, 30])).split()])
+        ids, counts = tokens.encode(Words(pa.array([text])))
+        assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert counts.sum() == len(ids)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_holds_every_piece_and_is_near_the_bound(seed):
     rng = random.Random(seed)
