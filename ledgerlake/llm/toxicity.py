@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.storage import stored
 from ledgerlake.llm.text_arrays import Words, mix, sliced, span_hashes
 
 FEATURES = 1 << 20
@@ -100,7 +101,8 @@ def train_toxicity_model(
     sample = labelled.sample(share, seed=1)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     rows = texts.join(F.broadcast(sample), "id").select("text", F.col("label").cast("int").alias("label"))
-    learned = rows.coalesce(1).mapInArrow(_training, "feature long, weight double").toArrow()
+    # written first, so the one training task reads the sample and not all documents
+    learned = stored(rows).coalesce(1).mapInArrow(_training, "feature long, weight double").toArrow()
     weights = np.zeros(FEATURES + 1)
     weights[learned.column("feature").to_numpy()] = learned.column("weight").to_numpy()
     return weights
