@@ -38,9 +38,10 @@ def chunk_ends(data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
         gear[width:] += gear[:-width] << np.uint16(width)
         width *= 2
     cuts = np.flatnonzero(gear >> np.uint16(16 - CUT_BITS) == 0) + 1
-    cuts = cuts[np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
     begun = text_at[np.searchsorted(text_at, cuts, side="right") - 1]
-    return np.unique(np.concatenate([cuts[cuts - begun >= WINDOW], text_at[1:][np.diff(text_at) > 0]]))
+    cuts = cuts[cuts - begun >= WINDOW]  # other hashes reach into the text before
+    cuts = cuts[np.diff(cuts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
+    return np.unique(np.concatenate([cuts, text_at[1:][np.diff(text_at) > 0]]))
 
 
 def _chunking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +100,14 @@ def _cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if passages:
                 data, kept, at = text.encode(), [], 0
                 for passage in sorted(passages, key=lambda p: p["start"]):
-                    kept.append(data[at : passage["start"]])
-                    at = passage["start"] + passage["length"]
-                text = b"".join([*kept, data[at:]]).decode("utf-8", "ignore")
+                    start, end = passage["start"], passage["start"] + passage["length"]
+                    while start < end and data[start] & 0xC0 == 0x80:
+                        start += 1
+                    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+                        end -= 1
+                    kept.append(data[at:start])
+                    at = end
+                text = b"".join([*kept, data[at:]]).decode()
             texts.append(text)
         yield pa.record_batch({"id": batch.column("id"), "text": pa.array(texts, pa.string())})
 
@@ -109,7 +115,10 @@ def _cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(
     documents: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``id`` and ``text`` of all documents, without the passages that an earlier document holds."""
+    """``id`` and ``text`` of all documents, without the passages that an earlier document holds.
+
+    A character that a passage holds only in part stays.
+    """
     cuts = passages.where(~F.col("first")).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("passages"))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.join(cuts, "id", "left").mapInArrow(_cutting, "id long, text string")
