@@ -2,7 +2,7 @@
 
 Words become a template: numbers, units and names turn into typed
 placeholders, other words lose case and punctuation.  Windows of ``WINDOW``
-template words are joined by hash.  Where a placeholder stands for different
+template words are joined by hash; a shorter item is one window of its own length.  Where a placeholder stands for different
 values, the replacement must be consistent: one value of the item always
 becomes the same value of the document, as when a question is asked again with
 other figures.
@@ -79,37 +79,45 @@ def template_words(words: Words, names: bool = True) -> tuple[np.ndarray, np.nda
     return np.where(kind > 0, mix(kind.astype(np.uint64), 99), value), kind > 0, value
 
 
-def _windows(batch: pa.RecordBatch, wanted: np.ndarray | None, names: bool = True) -> pa.RecordBatch:
-    words = Words(batch.column("text"))
+def _windows(
+    ids: pa.Array, words: Words, names: bool = True, sizes: list[int] | None = None, wanted: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The windows of each of the ``sizes`` that ``wanted`` may hold.
+
+    Without ``sizes`` those of ``WINDOW`` words, and shorter texts as one window.
+    """
     template, slot, value = template_words(words, names)
-    hashes, first = window_hashes(template, words.first, WINDOW)
-    text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-    place = np.arange(len(hashes)) - first[text]
-    at = words.first[text] + place
-    keep = words.counts[text] >= WINDOW
     slots = np.concatenate([[0], np.cumsum(slot)])
-    keep &= WINDOW - (slots[np.minimum(at + WINDOW, len(slot))] - slots[at]) >= LEAST_PLAIN
-    if wanted is not None:
-        keep &= wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-    hashes, text, place, at = hashes[keep], text[keep], place[keep], at[keep]
-    inside = at[:, None] + np.arange(WINDOW)
-    values = np.where(slot[inside], to_signed(value)[inside], 0) if len(at) else np.zeros((0, WINDOW), np.int64)
-    return pa.record_batch(
-        {
-            "id": batch.column("id").take(pa.array(text)),
-            "window": to_signed(hashes),
-            "place": place,
-            "slots": pa.ListArray.from_arrays(
-                np.arange(0, len(at) * WINDOW + 1, WINDOW, dtype=np.int32), np.ascontiguousarray(values).reshape(-1)
-            ),
-        }
-    )
-
-
-def _windowing(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    for size in sizes or [WINDOW]:
+        hashes, first = window_hashes(template, words.first, size)
+        text = np.repeat(np.arange(len(ids)), np.diff(first))
+        place = np.arange(len(hashes)) - first[text]
+        at = words.first[text] + place
+        length = np.minimum(words.counts[text], size)
+        keep = length - (slots[at + length] - slots[at]) >= LEAST_PLAIN
+        if sizes:
+            keep &= length == size
+        if wanted is not None:
+            keep &= wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+        hashes, text, place, at, length = hashes[keep], text[keep], place[keep], at[keep], length[keep]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        inside = np.repeat(at - ends[:-1], length) + np.arange(ends[-1])
+        yield pa.record_batch(
+            {
+                "id": ids.take(pa.array(text)),
+                "window": to_signed(hashes),
+                "place": place,
+                "slots": pa.ListArray.from_arrays(
+                    ends.astype(np.int32), np.where(slot[inside], to_signed(value)[inside], 0)
+                ),
+            }
+        )
+
+
+def _windowing(wanted: np.ndarray, sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            yield _windows(batch, wanted)
+            yield from _windows(batch.column("id"), Words(batch.column("text")), sizes=sizes, wanted=wanted)
 
     return window
 
@@ -117,8 +125,9 @@ def _windowing(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """With names as placeholders and as plain words: a document in capitals shows no names."""
     for batch in sliced(batches, "text"):
-        yield _windows(batch, None)
-        yield _windows(batch, None, names=False)
+        words = Words(batch.column("text"))
+        yield from _windows(batch.column("id"), words)
+        yield from _windows(batch.column("id"), words, names=False)
 
 
 _WINDOW_SCHEMA = "id long, window long, place long, slots array<long>"
@@ -137,8 +146,9 @@ def find_contamination(
 
     ``share`` is the part of the item's windows found in the document, at least
     ``least_share``; ``consistent`` the part of placeholders whose value was
-    replaced consistently.  Items of fewer than ``WINDOW`` words, or of hardly
-    any plain words, have no window and match nothing; neither do null texts.
+    replaced consistently.  An item of fewer than ``WINDOW`` words must occur whole.
+    Items of fewer than ``LEAST_PLAIN`` plain words could stand anywhere: they
+    have no window and match nothing; neither do null texts.
 
     The windows of all documents first pass a bitmap of fixed size made from
     the benchmark's, so only likely matches are shuffled.
@@ -149,8 +159,10 @@ def find_contamination(
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[bits.toArrow().column("bit").to_numpy()] = True
 
+    lengths = sorted(row[0] for row in item_windows.select(F.size("slots")).distinct().collect())  # WINDOW at most
+
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = texts.mapInArrow(_windowing(wanted), _WINDOW_SCHEMA)
+    found = texts.mapInArrow(_windowing(wanted, lengths or [WINDOW]), _WINDOW_SCHEMA)
     sizes = item_windows.groupBy("id").agg(F.countDistinct("place").alias("windows")).withColumnRenamed("id", "item_id")
     theirs = item_windows.select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
