@@ -15,6 +15,7 @@ forms, adverts and comments are known.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -28,15 +29,16 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storage import stored
 
 TRAINING_PAGES = 600
+LEAST_LAYOUTS = 160
 TREES, DEPTH = 20, 5
 
 # Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "canvas"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "canvas"}
 # Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-# Elements that stand in a line of text and make no block of their own.
+# Elements that make no block of their own: those in a line of text, and the head, which may lack its end.
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
+    "head a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
     "strike strong sub sup time tt u var".split()
 )
 # Opening one of these ends an open element of the listed kinds in the same container.
@@ -82,6 +84,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("root", None, frozenset())]
         self.at = self.elements[0]
+        self.open: Counter[str] = Counter()  # elements from the root to ``at``, by tag
         self.hidden: str | None = None
         self.links = 0
 
@@ -95,7 +98,7 @@ class PageParser(HTMLParser):
         if self.hidden:
             return
         if tag == "body":
-            self.at = self.elements[0]
+            self._close(self.elements[0])
         if tag in HIDDEN:
             self.hidden = tag
         elif tag == "br":
@@ -107,14 +110,24 @@ class PageParser(HTMLParser):
             told = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
             found = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", told).lower())
             self.at = self._add(tag, frozenset(_WORDS[w] for w in found if w in _WORDS))
+            self.open[tag] += 1
             self.links = 0
 
+    def _close(self, until: Element) -> None:
+        """Ends the open elements below ``until``."""
+        while self.at is not until:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def _end_open(self, kinds: set[str]) -> None:
-        element = self.at
+        if not any(self.open[kind] for kind in kinds):
+            return
+        element = until = self.at
         while element.parent and element.tag not in _CONTAINERS:
             if element.tag in kinds:
-                self.at = element.parent
+                until = element.parent
             element = element.parent
+        self._close(until)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -122,12 +135,12 @@ class PageParser(HTMLParser):
                 self.hidden = None
         elif tag == "a":
             self.links = max(0, self.links - 1)
-        elif tag not in INLINE and tag not in VOID:
+        elif self.open[tag]:
             element = self.at
-            while element.parent and element.tag != tag:
+            while element.tag != tag:
                 element = element.parent
-            if element.parent:
-                self.at, self.links = element.parent, 0
+            self._close(element.parent)
+            self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.hidden or not data:
@@ -166,6 +179,7 @@ def element_features(elements: list[Element]) -> np.ndarray:
     """One row of features per element but the root."""
     table = np.zeros((len(elements), FEATURES), np.float32)
     above: dict[int, frozenset[int]] = {id(elements[0]): frozenset()}
+    framed = _within(elements, {"nav", "aside", "footer", "form", "button", "header"})
     whole = max(1, elements[0].chars)
     place = {id(c): i for e in elements for i, c in enumerate(e.children)}
     for row, e in zip(table[1:], elements[1:], strict=True):
@@ -202,17 +216,18 @@ def element_features(elements: list[Element]) -> np.ndarray:
             any(w < len(CONTENT_WORDS) for w in own.words),
             any(w >= len(CONTENT_WORDS) for w in own.words),
             any(w >= len(CONTENT_WORDS) for w in inherited),
-            _within(e, {"nav", "aside", "footer", "form", "button", "header"}),
+            id(e) in framed,
         )
     return table[1:]
 
 
-def _within(element: Element | None, tags: set[str]) -> bool:
-    while element:
-        if element.tag in tags:
-            return True
-        element = element.parent
-    return False
+def _within(elements: list[Element], tags: set[str]) -> set[int]:
+    """``id`` of the elements with one of the tags, and of all elements inside them."""
+    found: set[int] = set()
+    for e in elements:  # parents come first
+        if e.tag in tags or (e.parent and id(e.parent) in found):
+            found.add(id(e))
+    return found
 
 
 def choose_elements(elements: list[Element], chance: np.ndarray) -> np.ndarray:
@@ -355,9 +370,13 @@ class _MarkedParser(PageParser):
 
 
 def training_rows(html: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of the elements of a made-up page from the blocks of a page's ``<article>``."""
+    """Features and labels of the elements of a made-up page from the blocks of a page's ``<article>``.
+
+    A page without one gives its paragraphs, or all its text if it has none.
+    """
     elements = parse_page(html)
-    blocks = ["".join(e.parts) for e in elements if e.tag == "text" and _within(e, {"article"})]
+    inside = _within(elements, {"article"}) or _within(elements, {"p"}) or _within(elements, {"root"})
+    blocks = ["".join(e.parts) for e in elements if e.tag == "text" and id(e) in inside]
     blocks = [b.replace("&", "&amp;").replace("<", "&lt;") for b in blocks if b.strip()]
     if not blocks:
         return np.zeros((0, FEATURES), np.float32), np.zeros(0)
@@ -373,12 +392,15 @@ def training_rows(html: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return element_features(parser.elements), np.array(labels)
 
 
-def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, html in zip(batch.column("id").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            for seed in (2 * key, 2 * key + 1):
-                rows, labels = training_rows(html, abs(seed))
-                yield pa.record_batch({"x": pa.array(list(rows), pa.list_(pa.float32())), "label": labels})
+def _training(layouts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, html in zip(batch.column("id").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                for layout in range(layouts):
+                    rows, labels = training_rows(html, abs(layouts * (key or 0) + layout))
+                    yield pa.record_batch({"x": pa.array(list(rows), pa.list_(pa.float32())), "label": labels})
+
+    return train
 
 
 Tree = list[tuple[int, float, int, int, float]]
@@ -403,12 +425,20 @@ def train_extractor(
 ) -> list[tuple[float, np.ndarray]]:
     """Weighted trees learned from about ``most`` pages with an ``<article>`` (from all, if fewer).
 
+    If no page has one, other pages serve.  Few pages are set in more layouts each.
+    Pages without any text give no trees.
     Each tree is a table of feature, threshold, left, right and value by node.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("html")).dropna()
-    rows = rows.where(F.contains("html", F.lit("<article")))
-    sample = rows.sample(min(1.0, most / max(rows.count(), 1)), seed=1)
-    table = stored(sample.mapInArrow(_training, "x array<float>, label double"))
+    marked = rows.where(F.contains("html", F.lit("<article")))
+    found = marked.count()
+    if found:
+        rows = marked
+    else:
+        found = rows.count()
+    sample = rows.sample(min(1.0, most / max(found, 1)), seed=1)
+    layouts = max(2, LEAST_LAYOUTS // max(found, 1))
+    table = stored(sample.mapInArrow(_training(layouts), "x array<float>, label double"))
     if table.select("label").distinct().count() < 2:
         return []
     table = table.select(array_to_vector(F.col("x").cast("array<double>")).alias("features"), "label")
