@@ -5,7 +5,10 @@ are near-equal when one replaced, inserted or missing word tells them apart.
 They are found by their deletion neighbourhood: a line emits a hashed key for itself and for itself without each
 of its words, and lines with an equal key are near-equal.  All members of a key
 are near-equal to one another, so each line is compared, word by word, with the
-earliest line of each of its keys only.
+earliest line of each of its keys only.  Keys are made of neighbouring words, so
+lines that hold the same neighbours in another order can share one.  Where a
+comparison fails, the members of that key are told apart by keys of the whole
+sequence and compared again.
 
 Most lines have no near-equal partner and need no neighbourhood.  Two
 near-equal lines share the words before or after their middle, counted for the
@@ -97,6 +100,41 @@ def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
+def _with_earliest(variants: DataFrame) -> DataFrame:
+    """Members of the keys that several lines share, with the earliest line that each is to be compared with."""
+    earliest = variants.groupBy("variant").agg(
+        F.min(F.when(F.col("role") != 1, F.col("at"))).alias("same"),
+        F.min(F.when(F.col("role") == 1, F.col("at"))).alias("longer"),
+        F.min("at").alias("low"),
+        F.max("at").alias("high"),
+    )
+    met = variants.join(earliest.where("low < high").drop("low", "high"), "variant")
+    nearest = F.when(F.col("role") == 0, F.least("same", "longer")).otherwise(F.col("same"))
+    return met.select("at", "variant", nearest.alias("earlier"))
+
+
+def _compared(met: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``at``, ``earlier`` and whether the two lines are ``near``, for each pair once."""
+    before = candidates.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
+    pairs = met.where("earlier < at").select("at", "earlier").distinct()
+    near = _one_word_apart(F.split("line", " "), F.split("earlier_line", " "))
+    return pairs.join(candidates, "at").join(before, "earlier").select("at", "earlier", near.alias("near"))
+
+
+def _sequence_variants(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The variants of ``members`` (``at``, ``variant``) with keys of the whole sequence of words."""
+    lines = candidates.join(members.select("at").distinct(), "at", "left_semi")
+    placed = lines.select("at", "line", F.posexplode(_neighbourhood(F.col("line"))).alias("n", "v"))
+    placed = placed.select("at", "line", "n", "v.*").join(members.distinct(), ["at", "variant"], "left_semi")
+    left_out = F.floor(F.greatest(F.col("n") - 1, F.lit(0)) / 2).cast("int")  # two variants per word follow the whole line
+    words = F.split("line", " ")
+    rest = F.when(F.col("role") == 0, words).otherwise(
+        F.concat(F.slice(words, F.lit(1), left_out), F.slice(words, left_out + 2, F.size(words)))
+    )
+    place = F.when(F.col("role") == 2, left_out).otherwise(-1)
+    return placed.select("at", "role", F.xxhash64(place, rest).alias("variant"))
+
+
 def _one_word_apart(left: Column, right: Column) -> Column:
     """Whether one replaced, inserted or missing word tells two arrays of words apart."""
 
@@ -124,18 +162,16 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     candidates = stored(candidates.select(at.alias("at"), "line"))
 
     variants = candidates.select("at", F.explode(_neighbourhood(F.col("line"))).alias("v")).select("at", "v.*")
-    earliest = variants.groupBy("variant").agg(
-        F.min(F.when(F.col("role") != 1, F.col("at"))).alias("same"),
-        F.min(F.when(F.col("role") == 1, F.col("at"))).alias("longer"),
-        F.min("at").alias("low"),
-        F.max("at").alias("high"),
-    )
-    met = variants.join(earliest.where("low < high").drop("low", "high"), "variant")
-    nearest = F.when(F.col("role") == 0, F.least("same", "longer")).otherwise(F.col("same"))
-    pairs = met.select("at", nearest.alias("earlier")).where("earlier < at").distinct()
-    before = candidates.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
-    near = pairs.join(candidates, "at").join(before, "earlier")
-    near = near.where(_one_word_apart(F.split("line", " "), F.split("earlier_line", " "))).select("at").distinct()
+    met = stored(_with_earliest(variants))
+    compared = stored(_compared(met, candidates))
+    near = compared.where("near").select("at")
+    failed = compared.where("NOT near")
+    if not failed.isEmpty():
+        mixed = met.join(failed, ["at", "earlier"], "left_semi").select("variant").distinct()
+        members = met.join(mixed, "variant", "left_semi").select("at", "variant")
+        again = _with_earliest(_sequence_variants(members, candidates))
+        near = near.union(_compared(again, candidates).where("near").select("at"))
+    near = near.distinct()
 
     marked = distinct.join(near.withColumn("near", F.lit(True)), "at", "left").where("copies > 1 OR near")
     return (
