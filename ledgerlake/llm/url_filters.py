@@ -2,21 +2,27 @@
 
 Frequent-pattern growth finds combinations of URL tokens that occur mostly on
 pages labelled bad.  A combination becomes a rule when enough labelled pages
-hold it and enough of those are bad, and when no part of it is a rule already.
+hold it, enough of those are bad, chance alone would hardly make any combination
+that bad, and no part of it is a rule already.  Tokens that occur on the same
+pages only, such as the words of one title, count as one.
 Rules are found by their rarest token, so a URL only meets rules it may fit.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.storage import stored
+
 LEAST_PAGES = 8
 LEAST_CONFIDENCE = 0.6
 LEAST_SUPPORT = 0.0005
+CHANCE = 0.01
 BAD = "label:bad"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,6 +75,24 @@ def site_rule(host: Column, path: Column, rules: tuple[SiteRule, ...]) -> Column
     return F.lit(None).cast("struct<rule:string,verdict:string>") if found is None else found
 
 
+def _merged_tokens(rows: DataFrame, least_pages: float) -> DataFrame:
+    """``item`` and its ``members``: the tokens that at least ``least_pages`` rows hold, grouped by equal rows."""
+    held = rows.select(F.xxhash64("row").alias("row"), F.explode("tokens").alias("token"))
+    where = held.groupBy("token").agg(F.count("*").alias("pages"), F.bit_xor("row").alias("rows"))
+    return (
+        where.where(F.col("pages") >= least_pages)
+        .groupBy("pages", "rows")
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("members"))
+        .select("item", "members")
+    )
+
+
+def _evidence(share: Column, base: float) -> Column:
+    """How far a share lies above the base rate, in nats a page: n pages reach it by chance with at most exp(-n x)."""
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    return F.when(share > base, share * F.log(share / base) + rest).otherwise(0.0)
+
+
 def mine_token_rules(
     labelled: DataFrame,
     url_column: str = "url",
@@ -76,19 +100,37 @@ def mine_token_rules(
     least_pages: int = LEAST_PAGES,
     least_confidence: float = LEAST_CONFIDENCE,
 ) -> DataFrame:
-    """``tokens``, ``confidence`` and ``pages`` of each mined rule; empty without enough bad pages."""
+    """``tokens``, ``confidence`` and ``pages`` of each mined rule.
+
+    If the labels have nothing to do with the URLs, there is no rule at all with
+    a probability of 1 - ``CHANCE``.  Rows without URL or label do not count;
+    without enough bad pages, or if all are bad, the result is empty.
+    """
     rows = labelled.select(url_tokens(F.col(url_column)).alias("tokens"), F.col(bad_column).alias("bad")).dropna()
-    items = F.when(F.col("bad"), F.array_append("tokens", BAD)).otherwise(F.col("tokens"))
-    baskets = rows.select(items.alias("items")).where(F.size("items") > 0)
-    total = baskets.count()
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    total, bad = rows.agg(F.count("*"), F.count_if("bad")).first()
     support = min(1.0, max(LEAST_SUPPORT, least_pages * least_confidence / max(total, 1)))
+    merged = stored(_merged_tokens(rows, support * total))
+    spread = rows.select("row", F.explode("tokens").alias("item")).join(merged.select("item"), "item")
+    marked = rows.where("bad").select("row", F.lit(BAD).alias("item"))
+    baskets = spread.select("row", "item").union(marked).groupBy("row").agg(F.collect_list("item").alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
-        F.array_sort("antecedent").alias("tokens"),
+    tried = max(1, model.freqItemsets.count())
+    found = model.associationRules.where(F.array_contains("consequent", BAD)).select(
+        F.array_sort("antecedent").alias("rule"),
         "confidence",
         F.round(F.col("support") / F.col("confidence") * total).cast("long").alias("pages"),
     )
-    rules = rules.where(F.col("pages") >= least_pages)
+    sure = F.col("pages") * _evidence(F.col("confidence"), bad / max(total, 1)) >= math.log(tried / CHANCE)
+    rules = (
+        found.where((F.col("pages") >= least_pages) & sure)
+        .withColumn("item", F.explode("rule"))
+        .join(merged, "item")
+        .groupBy("rule", "confidence", "pages")
+        .agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("tokens"))
+        .select("tokens", "confidence", "pages")
+    )
+    rules = stored(rules)
     parts = rules.select(F.col("tokens").alias("part"), F.element_at("tokens", 1).alias("token"))
     spread = rules.withColumn("token", F.explode("tokens"))
     shorter = F.size(F.array_intersect("part", "tokens")) == F.size("part")
@@ -138,7 +180,10 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page URL judged by the site rules and by rules mined from the page labels."""
+    """Every page URL judged by the site rules and by rules mined from the labels.
+
+    A label belongs to the page with its number.
+    """
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
