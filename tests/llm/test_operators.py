@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -24,7 +25,7 @@ from ledgerlake.llm import (
     toxicity,
     url_filters,
 )
-from ledgerlake.llm.text_arrays import Words
+from ledgerlake.llm.text_arrays import Words, string_buffers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, line string, id long, score double"
@@ -108,6 +109,26 @@ def test_repeated_lines_equal_brute_force(documents, texts):
     assert cleaned.keys() == texts.keys() and cleaned[1].text is None and cleaned[0].text == ""
 
 
+def test_lines_of_the_same_neighbours_in_another_order(spark):
+    rng = random.Random(8)
+    menus = [
+        "Home | About | Contact | News | Sign in now",
+        "Home | Contact | About | News | Sign in now",
+        "Home | Contact | About | News | Sign in here",
+    ]
+    lines = menus + [" ".join(rng.choice("ab|") for _ in range(rng.randint(8, 11))) for _ in range(250)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    want = {
+        i
+        for i, line in enumerate(lines)
+        if any(line == other or one_word_apart(line.split(" "), other.split(" ")) for other in lines[:i])
+    }
+    first = {line: i for i, line in reversed(list(enumerate(lines)))}
+    want |= {i for i, line in enumerate(lines) if first[line] in want}
+    assert 2 in want and 1 not in want
+    assert {r.id for r in line_duplicates.repeated_lines(docs).collect()} == want
+
+
 def one_word_apart(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
@@ -180,6 +201,29 @@ def test_benchmark_items_are_found_also_with_other_values(spark):
     assert got == {(1, 9), (2, 9), (6, 9)}
 
 
+def test_short_benchmark_items_must_occur_whole(spark):
+    rows = [(1, "he asked: which planet has the largest moon? nobody knew"), (2, "which planet has the largest sea")]
+    docs = spark.createDataFrame([*rows, (3, "which planet")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "Which planet has the largest moon?"), (6, "which planet")], "item_id long, text string")
+    got = {(r.id, r.item_id) for r in decontamination.find_contamination(docs, items).collect()}
+    assert got == {(1, 5)}
+
+
+def test_texts_are_cut_alike_behind_any_other_text():
+    rng = random.Random(9)
+    for _ in range(500):
+        text, other = made_up_text(rng, 40), made_up_text(rng, rng.randint(1, 5))
+        alone = passages.chunk_ends(*string_buffers(pa.array([text])))
+        behind = passages.chunk_ends(*string_buffers(pa.array([other, text])))
+        assert [e - len(other) for e in behind if e > len(other)] == alone.tolist()
+
+
+def test_a_character_cut_by_a_passage_stays(spark):
+    docs = spark.createDataFrame([(1, "aéßb")], "doc_id long, text string")
+    found = spark.createDataFrame([(1, 2, 2, False)], "id long, start long, length long, first boolean")
+    assert passages.without_repeats(docs, found).first().text == "aéßb"
+
+
 def test_shared_passages_are_found_after_insertions(spark):
     rng = random.Random(3)
     shared = made_up_text(rng, 60)
@@ -259,6 +303,21 @@ def test_urls(spark):
     assert all(got[i][3] == ("block" if i < 38 else "allow") for i in range(8, 98))
 
 
+def test_labels_that_do_not_depend_on_urls_give_no_rule(spark):
+    rng = random.Random(2)
+    words = [made_up_text(rng, 1) for _ in range(40)]
+    urls = [("http://example.edu/" + "/".join(rng.sample(words, 4)), rng.random() < 0.26) for _ in range(1000)]
+    assert url_filters.mine_token_rules(spark.createDataFrame(urls, "url string, bad boolean")).count() == 0
+
+
+def test_pages_of_one_long_title_give_one_rule(spark):
+    title = sorted({a + b for a in "bcdfg" for b in ("ab", "ec", "id", "of", "ug", "yh")})
+    urls = [(f"http://example.edu/{'-'.join(title)}/{i}", True) for i in range(20)]
+    urls += [(f"http://example.edu/{i}", False) for i in range(60)]
+    rules = url_filters.mine_token_rules(spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert [(r.tokens, r.pages) for r in rules] == [(title, 20)]
+
+
 def test_main_text_in_an_unseen_layout(spark):
     rng = random.Random(6)
     paragraphs = [made_up_text(rng, 40) for _ in range(60)]
@@ -280,6 +339,28 @@ def test_main_text_in_an_unseen_layout(spark):
     assert got == {1: f"{first} & more\n{second}", 2: "", 3: ""}
 
 
+def test_main_text_without_head_end_or_article(spark):
+    rng = random.Random(7)
+    frame = "<nav><ul><li><a href=/>One</a><li><a href=/>Two</a></ul></nav>"
+    texts = {i: [made_up_text(rng, 40) for _ in range(3)] for i in range(6)}
+    pages = [
+        (i, f"<html><head><title>T</title><body>{frame}<div class=content>{''.join(f'<p>{t}' for t in found)}</div></body>")
+        for i, found in texts.items()
+    ]
+    table = spark.createDataFrame(pages, "page_id long, html string")
+    got = main_text.extract_main_text(table, main_text.train_extractor(table), ["page_id"])
+    assert {r.page_id: r.text for r in got.collect()} == {i: "\n".join(found) for i, found in texts.items()}
+
+
+def test_deeply_nested_pages_take_linear_time():
+    started = time.monotonic()
+    for tag in ("div", "center", "li"):
+        page = main_text.parse_page(f"<{tag}>" * 30_000 + "deep" + "</p></b></td>" * 30_000)
+        assert len(main_text.element_features(page)) == len(page) - 1
+        assert main_text.choose_elements(page, np.full(len(page) - 1, 0.9)).all()
+    assert time.monotonic() - started < 60
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, quality int, toxic int, url string, bad boolean")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
