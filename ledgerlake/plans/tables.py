@@ -26,30 +26,28 @@ from ledgerlake.operators.tables import (
 )
 from ledgerlake.sources.catalog import Tables, read_table_checked
 from ledgerlake.sources.schemas import TABLE_NAMES
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.store import TableStore, raw_database
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every raw table unchanged under its own name, refusing schema drift.
+    """Store every raw table unchanged as a managed table, refusing schema drift.
 
-    Each file's schema is compared with the declared one before anything is
-    written; a missing column or another type fails the job.  A rerun
-    replaces each stored table.  Returns the stored row count per table.
+    The tables keep their names, in the dataset's own database (see
+    ``raw_database``).  Each file's schema is compared with the declared one
+    before anything is written; a missing column or another type fails the job.
+    A rerun replaces each stored table.  Returns the stored row count per table.
     """
-    store = TableStore.for_dataset(spark, source_dir, namespace="ledgerlake_raw")
     frames = {name: read_table_checked(spark, source_dir, name) for name in TABLE_NAMES}
+    database = raw_database(spark, source_dir)
+
+    def store(name: str) -> DataFrame:
+        frames[name].write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        stored = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        return stored.select(F.lit(name).alias("table_name"), "row_count")
+
     # the tables are independent, so their write jobs run side by side
     with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
-        stored = dict(zip(frames, pool.map(lambda item: store.overwrite(*item), frames.items())))
-    counts = []
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
-        counts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
+        return reduce(DataFrame.unionByName, pool.map(store, frames))
 
 
 LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,25 @@ from pyspark.sql import functions as F
 from ledgerlake.session import warehouse_dir
 
 
+def dataset_name(source_dir: str) -> str:
+    """The dataset folder's base name plus a short hash of its full path."""
+    folder = source_dir.rstrip("/")
+    return f"{os.path.basename(folder) or 'root'}-{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
+
+
+def raw_database(spark: SparkSession, source_dir: str) -> str:
+    """The catalog database of a dataset's raw tables, created if the catalog has none.
+
+    A catalog that lasts for one session only does not know the folders of earlier
+    sessions, so a new database begins in a folder of its own.
+    """
+    name = "raw_" + re.sub(r"\W", "_", dataset_name(source_dir))
+    if not spark.catalog.databaseExists(name):
+        quoted = f"{warehouse_dir(spark)}/{name}/{uuid.uuid4().hex}".replace("'", r"\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{quoted}'")
+    return name
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,12 +50,8 @@ class TableStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, source_dir: str, namespace: str = "ledgerlake"):
-        """Store under the warehouse, named after the dataset folder it derives from
-        (its base name plus a short hash of the full path)."""
-        folder = source_dir.rstrip("/")
-        tag = hashlib.sha1(folder.encode()).hexdigest()[:8]
-        dataset = f"{os.path.basename(folder) or 'root'}-{tag}"
-        return cls(spark, f"{warehouse_dir(spark)}/{namespace}/{dataset}")
+        """Store under the warehouse, named after the dataset folder it derives from."""
+        return cls(spark, f"{warehouse_dir(spark)}/{namespace}/{dataset_name(source_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

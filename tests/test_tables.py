@@ -6,8 +6,9 @@ import pytest
 
 from ledgerlake.operators.calendar import date_dimension
 from ledgerlake.plans import tables as P
-from ledgerlake.sources.catalog import SchemaDriftError, read_table_checked
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.catalog import SchemaDriftError, read_table, read_table_checked
+from ledgerlake.sources.schemas import TABLE_NAMES
+from ledgerlake.sources.store import TableStore, raw_database
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -66,3 +67,36 @@ def test_customer_table_keeps_all_account_columns(spark, data_root):
     customers = TableStore.for_dataset(spark, source).read("customer_accounts")
     assert customers.where("origin = 'account'").select(accounts.columns).exceptAll(accounts).count() == 0
     assert customers.count() == accounts.count() + added
+
+
+def test_raw_tables_are_managed_and_unchanged(spark, data_root):
+    source = f"{data_root}/odd"
+    for _ in range(2):
+        P.load_raw_tables(spark, source)
+    database = raw_database(spark, source)
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(database) if not t.isTemporary}
+    assert kinds == dict.fromkeys(TABLE_NAMES, "MANAGED")
+    for name in TABLE_NAMES:
+        raw, stored = read_table(spark, source, name), spark.table(f"{database}.{name}")
+        assert stored.schema == raw.schema
+        assert stored.exceptAll(raw).isEmpty() and raw.exceptAll(stored).isEmpty()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_rejected_lines_are_kept_with_their_first_reason(spark, duck, data_root, dataset):
+    source = f"{data_root}/{dataset}"
+    P.ingest_sales_orders(spark, source)
+    rejected = TableStore.for_dataset(spark, source).read("order_lines_quarantine")
+    sql = """
+    SELECT * FROM (
+      SELECT DISTINCT d.sales_order_detail_id, d.sales_order_id, d.product_id, d.order_qty, d.special_offer_id,
+             d.unit_price, d.unit_price_discount, d.line_total,
+             CASE WHEN d.sales_order_id IS NULL OR d.sales_order_id NOT IN (
+                    SELECT sales_order_id FROM sales_order_header WHERE sales_order_id IS NOT NULL) THEN 'no_order'
+                  WHEN d.product_id IS NULL OR d.product_id NOT IN (
+                    SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL) THEN 'no_product'
+                  WHEN d.order_qty <= 0 THEN 'bad_quantity' END AS reason
+      FROM sales_order_detail d)
+    WHERE reason IS NOT NULL
+    """
+    assert_same_rows(rejected, duck(source), sql)
