@@ -10,15 +10,18 @@ the Jaccard similarity as for independent hash functions.
 
 ``BANDS`` bands of ``ROWS`` places give the candidates: at similarity 0.8 two
 documents miss each other in all bands with a probability below 1e-7.
-Candidates whose sketches agree in a share of places more than ``MARGIN`` below
-the wanted similarity are dropped (a true link with a probability of some
-1e-6), all others are compared on the full shingle sets.  Documents with equal
-sets are folded into one beforehand.
+Only two bits of each place are kept after that.  Places of different shingles
+agree in them by chance one time in four, which is allowed for: candidates that
+agree in a share of places more than ``MARGIN`` below the one expected at the
+wanted similarity are dropped (a true link with a probability of some 1e-6), all
+others are compared on the full shingle sets.  Documents with equal sets are
+folded into one beforehand.
 
 Links are only needed between different groups, so the search runs twice: each
 band bucket's members are first compared with the bucket's smallest document;
 then only members that are still in different groups meet, in blocks of
-``BLOCK`` sketches.  No bucket is capped.
+``BLOCK`` sketches.  No bucket is capped.  Texts and band keys are filtered where
+they are read, by a bitmap of fixed size, so only those of candidates are shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -36,8 +39,9 @@ from ledgerlake.llm.text_arrays import Words, mix, sliced, to_signed, window_has
 
 COORDINATES = 512
 BANDS, ROWS = 32, 4
-MARGIN = 0.08
+MARGIN = 0.072
 BLOCK = 1024
+FILTER_BITS = 1 << 26
 
 _EMPTY = np.iinfo(np.uint64).max
 _SKETCH_SCHEMA = "id long, n_shingles long, digest binary, places binary, bands array<long>"
@@ -92,7 +96,7 @@ def _sketching(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     "id": batch.column("id"),
                     "n_shingles": pa.array(sizes),
                     "digest": _binary_rows(digests),
-                    "places": _binary_rows((sketches & np.uint64(255)).astype(np.uint8)),
+                    "places": _binary_rows(_two_bits(sketches)),
                     "bands": pa.ListArray.from_arrays(
                         np.concatenate([[0], np.cumsum(filled * bands.shape[1])]).astype(np.int32),
                         to_signed(np.ascontiguousarray(bands[filled])).reshape(-1),
@@ -103,6 +107,19 @@ def _sketching(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return sketch
 
 
+def _two_bits(sketches: np.ndarray) -> np.ndarray:
+    """The lowest bits of all places of a sketch, then their second lowest bits."""
+    planes = [np.packbits((sketches >> np.uint64(bit)).astype(np.uint8) & 1, axis=1) for bit in (0, 1)]
+    return np.concatenate(planes, axis=1)
+
+
+def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of places in which rows of two-bit sketches agree."""
+    apart = left ^ right
+    half = apart.shape[1] // 2
+    return 1 - np.bitwise_count(apart[:, :half] | apart[:, half:]).sum(axis=1, dtype=np.int64) / COORDINATES
+
+
 def _binary_rows(table: np.ndarray) -> pa.Array:
     width = table.shape[1] * table.itemsize
     data = np.ascontiguousarray(table)
@@ -122,8 +139,8 @@ def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                same = _rows_of(batch.column("places_a"), np.uint8) == _rows_of(batch.column("places_b"), np.uint8)
-                yield batch.select(["a", "b"]).filter(pa.array(same.mean(axis=1) >= least))
+                left, right = (_rows_of(batch.column(name), np.uint64) for name in ("places_a", "places_b"))
+                yield batch.select(["a", "b"]).filter(pa.array(_agreement(left, right) >= least))
 
     return keep
 
@@ -133,21 +150,19 @@ def _across(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     Rows arrive sorted by ``block``; those of one block are at most two times
     ``BLOCK`` in expectation.  ``side`` is 0 for a block that meets itself.  A
-    pair that shares several bands is given in the first of them only.
+    pair is given once for each band that it shares.
     """
 
     def pairs(block: pa.Table) -> pa.RecordBatch:
         ids, groups = block.column("id").to_numpy(), block.column("component").to_numpy()
-        side, band = block.column("side").to_numpy(), block.column("number")[0].as_py()
-        places = _rows_of(block.column("places").combine_chunks(), np.uint8)
+        side = block.column("side").to_numpy()
+        places = _rows_of(block.column("places").combine_chunks(), np.uint64)
         rows, columns = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
         found_a, found_b = [], []
         for i in rows:
             others = columns if side[i] else columns[columns > i]
             others = others[groups[others] != groups[i]]
-            same = places[others] == places[i]
-            first_band = same[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-            alike = others[(same.mean(axis=1) >= least) & (first_band == band)]
+            alike = others[_agreement(places[others], places[i : i + 1]) >= least]
             found_a.append(np.minimum(ids[i], ids[alike]))
             found_b.append(np.maximum(ids[i], ids[alike]))
         return pa.record_batch({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
@@ -195,6 +210,31 @@ def _confirming(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return confirm
 
 
+def _among(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``column`` is among ``keys``, and a few others.
+
+    The keys are marked in a bitmap of ``FILTER_BITS`` bits, 8 MB whatever their
+    number, so ``table`` is filtered without a shuffle.  A row whose key shares its
+    bit with another key passes too; the joins that follow drop it.
+    """
+
+    def marked(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+
+    bits = keys.select(marked(keys.columns[0]).alias("bit"))
+    bitmaps = (
+        bits.select(F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("bit"))
+        .repartition("part")
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("marks"))
+    )
+    at = F.bitmap_bit_position(marked(column))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    placed = table.withColumn("part", F.bitmap_bucket_number(marked(column)))
+    return placed.join(F.broadcast(bitmaps), "part").where(is_marked).select(*table.columns)
+
+
 def near_duplicate_groups(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -208,7 +248,7 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketched = stored(texts.mapInArrow(_sketching(words), _SKETCH_SCHEMA))
-    least = percent / 100 - MARGIN
+    least = percent / 100 + (1 - percent / 100) / 4 - MARGIN
 
     filled = sketched.where("n_shingles > 0")
     folded = filled.groupBy("digest").agg(F.min("id").alias("folded_into"), F.count("*").alias("copies"))
@@ -218,18 +258,19 @@ def near_duplicate_groups(
     )
     single = filled.join(copies, "id", "left_anti")
 
-    banded = single.select("id", F.posexplode("bands").alias("number", "band"))
-    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    buckets = stored(banded.join(leaders, "band"))
-    places = stored(sketched.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "places"))
+    banded = single.select("id", F.explode("bands").alias("band"))
+    leaders = stored(
+        banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    )
+    buckets = stored(_among(banded, "band", leaders.select("band")).join(leaders, "band"))
+    places = stored(_among(sketched.select("id", "places"), "id", buckets.select("id")))
 
     def side(name: str) -> DataFrame:
         return places.select(F.col("id").alias(name), F.col("places").alias(f"places_{name}"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = stored(texts.join(ends, "id", "left_semi").mapInArrow(_shingling(words), "id long, shingles binary"))
+        ends = pairs.select("a").union(pairs.select("b"))
+        sets = stored(_among(texts, "id", ends).mapInArrow(_shingling(words), "id long, shingles binary"))
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
             sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"
         )
@@ -237,7 +278,8 @@ def near_duplicate_groups(
 
     stars = buckets.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     likely = stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike(least), "a long, b long")
-    links = confirmed(likely)
+    compared = stored(likely)
+    links = confirmed(compared)
     groups = stored(connected_components(links))
 
     grouped = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -252,9 +294,10 @@ def near_duplicate_groups(
         blocks.repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_across(least), "a long, b long")
-        .join(links, ["a", "b"], "left_anti")
+        .distinct()
+        .join(compared, ["a", "b"], "left_anti")
     )
-    links = links.union(confirmed(crossing))
+    links = links.union(confirmed(stored(crossing)))
     edges = links.union(copies.select("folded_into", "id"))
     components = connected_components(edges)
     return (
@@ -274,11 +317,9 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)).alias("other"),
         "own",
         "band",
-        "number",
     ).select(
         "id",
         "component",
-        "number",
         F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
     )
