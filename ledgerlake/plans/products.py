@@ -337,6 +337,57 @@ WHERE s.stock < p.safety_stock_level
 """
 
 
+def purchase_proposal(
+    spark: SparkSession,
+    source_dir: str,
+    window_start: dt.date | str = "2024-10-03",
+    window_end: dt.date | str = "2024-12-31",
+) -> DataFrame:
+    """What to buy, and from whom, for each product stocked below its safety level.
+
+    The cheapest vendor delivers, of equal ones the fastest.  The quantity fills the
+    stock up to the safety level and covers the sales expected until delivery, at the
+    pace of the window's 90 days.  Products without a usable vendor keep a row of nulls.
+    """
+    usable = F.filter(
+        "vendors",
+        lambda v: v["vendor_id"].isNotNull() & v["standard_price"].isNotNull() & v["average_lead_time"].isNotNull(),
+    )
+    best = F.array_min(
+        F.transform(usable, lambda v: F.struct(v["standard_price"], v["average_lead_time"], v["vendor_id"]))
+    )
+    vendors = Tables(spark, source_dir).product_catalog.select("product_id", best.alias("best"))
+    until_delivery = F.greatest(F.col("units_90d") * F.col("best.average_lead_time"), F.lit(0))
+    quantity = F.col("safety_stock_level") - F.col("stock") + F.expr("(until_delivery + 89) div 90")
+    return (
+        restock_report(spark, source_dir, window_start, window_end)
+        .join(vendors, "product_id")
+        .withColumn("until_delivery", until_delivery)
+        .withColumn("order_qty", F.when(F.col("best").isNotNull(), quantity).cast("bigint"))
+        .select(
+            "product_id",
+            F.col("best.vendor_id").alias("vendor_id"),
+            "order_qty",
+            (F.col("order_qty") * F.col("best.standard_price")).cast("decimal(38,4)").alias("cost"),
+        )
+    )
+
+
+PURCHASE_PROPOSAL_SQL = f"""
+WITH r AS ({RESTOCK_REPORT_SQL}),
+v AS (SELECT product_id, v.vendor_id AS vendor_id, v.standard_price AS price, v.average_lead_time AS days,
+             row_number() OVER (PARTITION BY product_id ORDER BY v.standard_price, v.average_lead_time, v.vendor_id) AS rn
+      FROM (SELECT product_id, unnest(vendors) AS v FROM product_catalog)
+      WHERE v.vendor_id IS NOT NULL AND v.standard_price IS NOT NULL AND v.average_lead_time IS NOT NULL),
+q AS (SELECT r.product_id, vendor_id, price,
+             (safety_stock_level - stock + greatest(ceil(units_90d * days / 90.0), 0))::BIGINT AS order_qty
+      FROM r LEFT JOIN v ON v.product_id = r.product_id AND rn = 1)
+SELECT product_id, vendor_id, CASE WHEN vendor_id IS NOT NULL THEN order_qty END AS order_qty,
+       (CASE WHEN vendor_id IS NOT NULL THEN order_qty END * price::DECIMAL(18,4))::DECIMAL(38,4) AS cost
+FROM q
+"""
+
+
 def prime_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """All primes up to the number of catalog products, from a distributed sieve."""
     t = Tables(spark, source_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.dates import month_key
 from ledgerlake.functions.numeric import percent
 from ledgerlake.functions.text import ci_contains
 from ledgerlake.operators.hierarchy import roll_up_hierarchy
@@ -344,3 +345,87 @@ SELECT business_entity_id AS employee_id,
         WHERE pairs.m = employee.business_entity_id)::DECIMAL(20,2) AS reports_pay
 FROM employee
 """
+
+
+def department_headcount_by_month(spark: SparkSession, source_dir: str, last_month: str = "2024-12") -> DataFrame:
+    """Employees of each department on every month's last day, and who came and went since the month before.
+
+    An employee's entries are merged into stays, each from the first month whose last
+    day it covers to the first whose last day it does not.  Only the ends of stays are
+    counted per month, so no employee is repeated for every month of a stay.
+    """
+    last = F.lit(f"{last_month}-01").cast("date")
+    entries = (
+        Tables(spark, source_dir)
+        .employee.select("business_entity_id", F.explode("department_history").alias("d"))
+        .select("business_entity_id", "d.department_id", "d.start_date", "d.end_date")
+        .filter(F.col("department_id").isNotNull() & F.col("start_date").isNotNull())
+        .filter(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+        .select(
+            "business_entity_id",
+            "department_id",
+            F.trunc("start_date", "month").alias("joined"),
+            F.coalesce(F.trunc(F.date_add("end_date", 1), "month"), F.lit("9999-12-01").cast("date")).alias("left"),
+        )
+    )
+    own = Window.partitionBy("department_id", "business_entity_id").orderBy("joined", "left")
+    earlier = F.max("left").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    stays = (
+        entries.filter(F.col("joined") < F.col("left"))
+        .withColumn("opens", F.coalesce(F.col("joined") > earlier, F.lit(True)).cast("int"))
+        .withColumn("stay", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("department_id", "business_entity_id", "stay")
+        .agg(F.min("joined").alias("joined"), F.max("left").alias("left"))
+    )
+    moves = (
+        stays.select(
+            "department_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("joined").alias("month"), F.lit(1).alias("joiners"), F.lit(0).alias("leavers")),
+                    F.struct(F.col("left").alias("month"), F.lit(0).alias("joiners"), F.lit(1).alias("leavers")),
+                )
+            ).alias("m"),
+        )
+        .groupBy("department_id", "m.month")
+        .agg(F.sum("m.joiners").alias("joiners"), F.sum("m.leavers").alias("leavers"))
+    )
+    months = (
+        entries.groupBy("department_id")
+        .agg(F.min("joined").alias("first"))
+        .filter(F.col("first") <= last)
+        .select("department_id", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    so_far = Window.partitionBy("department_id").orderBy("month")
+    return (
+        months.join(moves, ["department_id", "month"], "left")
+        .fillna(0, ["joiners", "leavers"])
+        .select(
+            "department_id",
+            month_key("month").alias("month"),
+            F.sum(F.col("joiners") - F.col("leavers")).over(so_far).alias("headcount"),
+            "joiners",
+            "leavers",
+        )
+    )
+
+
+DEPARTMENT_HEADCOUNT_BY_MONTH_SQL = """
+WITH e AS (SELECT business_entity_id AS id, d.department_id AS department_id, d.start_date AS s,
+                  coalesce(d.end_date, DATE '9999-12-31') AS e
+           FROM (SELECT business_entity_id, unnest(department_history) AS d FROM employee)
+           WHERE d.department_id IS NOT NULL AND d.start_date IS NOT NULL
+             AND (d.end_date IS NULL OR d.end_date >= d.start_date)),
+m AS (SELECT department_id, unnest(generate_series(date_trunc('month', min(s))::TIMESTAMP, TIMESTAMP '2024-12-01',
+                                                   INTERVAL 1 MONTH))::DATE AS month
+      FROM e GROUP BY department_id),
+p AS (SELECT DISTINCT m.department_id, month, id FROM m JOIN e ON e.department_id = m.department_id
+      AND s <= last_day(month) AND e >= last_day(month)),
+c AS (SELECT department_id, month, id, 1 AS now, 0 AS before FROM p
+      UNION ALL SELECT department_id, (month + INTERVAL 1 MONTH)::DATE, id, 0, 1 FROM p),
+k AS (SELECT department_id, month, id, max(now) AS now, max(before) AS before FROM c GROUP BY ALL)
+SELECT m.department_id, strftime(m.month, '%Y-%m') AS month, coalesce(sum(now), 0)::BIGINT AS headcount,
+       count(*) FILTER (now > before) AS joiners, count(*) FILTER (now < before) AS leavers
+FROM m LEFT JOIN k ON k.department_id = m.department_id AND k.month = m.month
+GROUP BY m.department_id, m.month
+"""

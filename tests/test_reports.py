@@ -72,6 +72,7 @@ MORE_CASES = [
     (P.products_per_vendor, P.PRODUCTS_PER_VENDOR_SQL),
     (P.top_distinct_list_prices, P.TOP_DISTINCT_LIST_PRICES_SQL),
     (P.restock_report, P.RESTOCK_REPORT_SQL),
+    (P.purchase_proposal, P.PURCHASE_PROPOSAL_SQL),
     (P.prime_series, P.PRIME_SERIES_SQL),
     (P.products_bought_together, P.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (W.manager_headcount, W.MANAGER_HEADCOUNT_SQL),
@@ -85,6 +86,7 @@ MORE_CASES = [
     (W.zero_stripped_pay_error, W.ZERO_STRIPPED_PAY_ERROR_SQL),
     (W.swap_name_columns, W.SWAP_NAME_COLUMNS_SQL),
     (W.ranked_pivot_names, W.RANKED_PIVOT_NAMES_SQL),
+    (W.department_headcount_by_month, W.DEPARTMENT_HEADCOUNT_BY_MONTH_SQL),
     (W.reporting_line_rollup, W.REPORTING_LINE_ROLLUP_SQL),
 ]
 
