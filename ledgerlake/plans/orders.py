@@ -25,7 +25,9 @@ from ledgerlake.functions.dates import (
 )
 from ledgerlake.functions.text import ci_equals
 from ledgerlake.operators.lines import unique_lines
-from ledgerlake.sources.catalog import Tables
+from ledgerlake.sources.catalog import Tables, table_glob
+from ledgerlake.sources.store import TableStore
+from ledgerlake.streaming.daily_sales import run_daily_sales_stream
 
 
 def _sales_by_bill_country(t: Tables) -> DataFrame:
@@ -621,3 +623,31 @@ SELECT m.month, m.order_count, m.customers, m.total_due,
        coalesce(b.line_revenue, 0)::DECIMAL(38,6) AS line_revenue, b.top_product_id
 FROM m LEFT JOIN b ON b.month = m.month
 """
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read orders and lines as two streams into stored daily totals per territory, and return these.
+
+    A rerun resumes from the stream's checkpoint and counts nothing twice.
+    """
+    store = TableStore.for_dataset(spark, source_dir)
+    totals = run_daily_sales_stream(
+        spark,
+        table_glob(source_dir, "sales_order_header"),
+        table_glob(source_dir, "sales_order_detail"),
+        store,
+        store.path("_checkpoints/daily_sales_stream"),
+    )
+    if totals is None:
+        columns = "day date, territory_id int, orders bigint, units bigint, revenue decimal(38,6)"
+        return spark.createDataFrame([], columns)
+    return totals
+
+
+STREAM_DAILY_SALES_SQL = """
+SELECT order_date::DATE AS day, territory_id, count(DISTINCT sales_order_id) AS orders,
+       sum(order_qty)::BIGINT AS units, sum(line_total)::DECIMAL(38,6) AS revenue
+FROM (SELECT DISTINCT sales_order_detail_id, sales_order_id, order_qty, line_total FROM sales_order_detail)
+JOIN sales_order_header USING (sales_order_id)
+GROUP BY order_date::DATE, territory_id
+"""
