@@ -218,21 +218,22 @@ def _among(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     bit with another key passes too; the joins that follow drop it.
     """
 
-    def marked(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    def marked(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
 
-    bits = keys.select(marked(keys.columns[0]).alias("bit"))
+    bits = keys.select(marked(F.col(keys.columns[0])).alias("bit"))
     bitmaps = (
         bits.select(F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("bit"))
         .repartition("part")
         .groupBy("part")
         .agg(F.bitmap_construct_agg("bit").alias("marks"))
     )
-    at = F.bitmap_bit_position(marked(column))
-    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = marked(table[column])
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring(bitmaps["marks"], F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     is_marked = F.getbit(byte, (at % 8).cast("int")) == 1
-    placed = table.withColumn("part", F.bitmap_bucket_number(marked(column)))
-    return placed.join(F.broadcast(bitmaps), "part").where(is_marked).select(*table.columns)
+    near = table.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == bitmaps["part"])
+    return near.where(is_marked).select(*[table[name] for name in table.columns])
 
 
 def near_duplicate_groups(

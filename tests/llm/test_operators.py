@@ -74,6 +74,14 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts):
     assert {r.id: (r.n_shingles, r.component) for r in got} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_rows_of_wanted_keys_pass_the_bitmap(spark):
+    rows = spark.range(20000).select("id", (F.col("id") % 7).alias("part"))
+    wanted = spark.range(0, 20000, 10)
+    passed = {r.id: r.part for r in near_duplicates._among(rows, "id", wanted).collect()}
+    assert all(passed[key] == key % 7 for key in range(0, 20000, 10)) and len(passed) < 2020
+    assert near_duplicates._among(rows, "id", wanted.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
