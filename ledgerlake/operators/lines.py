@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def unique_lines(detail: DataFrame, cluster_by: str | None = None) -> DataFrame:
@@ -10,12 +11,17 @@ def unique_lines(detail: DataFrame, cluster_by: str | None = None) -> DataFrame:
 
     Rows sharing a line id are exact copies, so any one of them stands for the
     line.  With ``cluster_by`` (a column equal on all copies, such as
-    ``sales_order_id``) the rows are hash-partitioned on that column first; the
-    de-duplication then needs no shuffle of its own and a following join or
-    aggregation on the same column reuses the partitioning.
+    ``sales_order_id``) the rows are hash-partitioned and sorted on that column
+    first, and copies are told by their neighbours; a task holds one sort that can
+    spill, no hash table of its lines, and a following join or aggregation on the
+    same column reuses the partitioning and the order.
     """
     if cluster_by is None:
         return detail.dropDuplicates(["sales_order_detail_id"])
-    return detail.repartition(cluster_by).dropDuplicates(
-        [cluster_by, "sales_order_detail_id"]
+    copies = Window.partitionBy(cluster_by, "sales_order_detail_id").orderBy("sales_order_detail_id")
+    return (
+        detail.repartition(cluster_by)
+        .withColumn("copy", F.row_number().over(copies))
+        .filter("copy = 1")
+        .drop("copy")
     )

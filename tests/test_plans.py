@@ -3,6 +3,7 @@
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -44,3 +45,14 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_root, name, fn)
     plan = text.getvalue()
     for word in FORBIDDEN:
         assert word not in plan, f"{name}: {word}"
+
+
+HASHED_LINES = re.compile(r"HashAggregate\(keys=\[[^\]]*sales_order_detail_id")
+
+
+@pytest.mark.parametrize("fn", [orders.customer_orders_view])
+def test_copies_of_lines_are_found_without_a_hash_table(spark, data_root, fn):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        fn(spark, f"{data_root}/sf0.001").explain()
+    assert not HASHED_LINES.search(text.getvalue())
