@@ -50,7 +50,7 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, data_root, name, fn)
 HASHED_LINES = re.compile(r"HashAggregate\(keys=\[[^\]]*sales_order_detail_id")
 
 
-@pytest.mark.parametrize("fn", [orders.customer_orders_view, analytics.monthly_cost_revenue_ratio, analytics.monthly_weighted_price])
+@pytest.mark.parametrize("fn", [orders.customer_orders_view, analytics.monthly_cost_revenue_ratio, analytics.monthly_weighted_price, orders.ended_product_sales])
 def test_copies_of_lines_are_found_without_a_hash_table(spark, data_root, fn):
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
