@@ -30,7 +30,7 @@ from ledgerlake.llm.text_arrays import sliced
 PARTS = 32  # runs of a task, by side B's id
 FAN_IN = 64  # runs merged at once
 RUN_LINKS = 1 << 20  # links that a task holds before it writes runs
-KNOWN_PIECES, KNOWN_CHARS = 300_000, 1 << 24  # how much a Python worker remembers
+KNOWN_PIECES, KNOWN_CHARS = 600_000, 1 << 24  # how much a Python worker remembers
 
 # Neither side has a token across the start of a single space.
 _CUT = re.compile(r"(?<=\S)(?= [^ ])")
@@ -65,6 +65,10 @@ class Aligner:
             bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(_SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.a_sizes, self.b_sizes = (np.array([len(entry) for entry in side]) for side in (self.a_bytes, self.b_bytes))
+        # how an id is written: inside a group, at its side's end of one, and for side B at a piece's end
+        self.shown = [f"{i}{mark}" for i in range(len(entries)) for mark in ",|"]
+        self.shown += [f"{i}{mark}" for i in range(len(pieces)) for mark in ",;\n"]
         self.whole = any(_SPACE in piece.lstrip(_SPACE) for piece in pieces)
         self.clear()
 
@@ -88,33 +92,53 @@ class Aligner:
         if new:
             a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
             b = self.b.encode([piece[1:] for piece in new], num_threads=1)
-            links, sizes = [], []
-            for piece, a_ids, b_ids in zip(new, a, b, strict=True):
-                groups, linked = self._aligned(piece.encode(), a_ids, b_ids)
-                self.groups.append(groups)
-                links.append(linked)
-                sizes.append((len(a_ids), len(b_ids), len(linked)))
+            groups, sizes, links = self._aligned(new, a, b)
+            self.groups += groups
             self.known.update(zip(new, itertools.count(len(self.known))))
             self.chars += sum(map(len, new))
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-            self.links = np.concatenate([self.links, np.fromiter(itertools.chain(*links), np.int64)])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.links = np.concatenate([self.links, links])
             self.at = np.concatenate([[0], np.cumsum(self.sizes[:, 2])])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
-    def _aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple[str | None, list[int]]:
-        """The groups as text, and the linked ids of each, side B's in the upper half."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None, []
-        b_ends = {end: i for i, end in enumerate(itertools.accumulate(map(len, b_bytes)), 1)}
-        groups, links, a_from, b_from = [], [], 0, 0
-        for a_to, end in enumerate(itertools.accumulate(map(len, a_bytes)), 1):
-            b_to = b_ends.get(end)
-            if b_to:
-                groups.append(",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])))
-                links.append(b[b_to - 1] << 32 | a[a_to - 1])
-                a_from, b_from = a_to, b_to
-        return ";".join(groups), links
+    def _aligned(
+        self, pieces: list[str], a: list[list[int]], b: list[list[int]]
+    ) -> tuple[list[str | None], np.ndarray, np.ndarray]:
+        """Each piece's groups as text and its sizes, and the linked ids of all, side B's in the upper half."""
+        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        whole = [
+            b"".join(map(a_bytes, a_ids)) == piece.encode() == b"".join(map(b_bytes, b_ids))
+            for piece, a_ids, b_ids in zip(pieces, a, b, strict=True)
+        ]
+        a_ids, a_at = _flat(itertools.compress(a, whole))
+        b_ids, b_at = _flat(itertools.compress(b, whole))
+        # all pieces in a row: both sides cover the same bytes, so ends are compared at once
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        a_closes, b_closes = _among_ends(a_ends, b_ends), _among_ends(b_ends, a_ends)
+        b_last = b_closes.astype(np.int64)
+        b_last[b_at[1:] - 1] = 2
+        groups = [np.cumsum(closes) - closes for closes in (a_closes, b_closes)]
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        shown = np.concatenate([2 * a_ids + a_closes, 2 * len(self.a_bytes) + 3 * b_ids + b_last])[order]
+        texts = iter("".join(map(self.shown.__getitem__, shown.tolist())).split("\n"))
+        sizes = np.zeros((len(pieces), 3), np.int64)
+        n_groups = np.diff(np.concatenate([[0], np.cumsum(a_closes)])[a_at])
+        sizes[whole] = np.stack([np.diff(a_at), np.diff(b_at), n_groups], axis=1)
+        return [next(texts) if kept else None for kept in whole], sizes, b_ids[b_closes] << 32 | a_ids[a_closes]
+
+
+def _flat(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All lists in a row, and where each begins."""
+    lists = list(lists)
+    at = np.concatenate([[0], np.cumsum([len(ids) for ids in lists], dtype=np.int64)])
+    return np.fromiter(itertools.chain.from_iterable(lists), np.int64, at[-1]), at
+
+
+def _among_ends(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``ends`` are also among ``others``, which reach as far."""
+    marked = np.zeros(ends[-1] + 1 if len(ends) else 1, bool)
+    marked[others] = True
+    return marked[ends]
 
 
 @functools.lru_cache(maxsize=1)

@@ -94,3 +94,12 @@ def test_every_document_equals_brute_force(spark, data_root, paths):
     for (doc_id, _), (n_a, n_b, n, groups, best, total) in zip(rows, brute_force([r["text"] for r in rows], paths), strict=True):
         digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
         assert got[doc_id] == (n_a, n_b, n, n, best, total, digest)
+
+
+def test_new_pieces_are_aligned_together(paths, monkeypatch):
+    calls, aligned = [], token_links.Aligner._aligned
+    monkeypatch.setattr(token_links.Aligner, "_aligned", lambda self, *pieces: calls.append(1) or aligned(self, *pieces))
+    aligner = token_links.Aligner(*paths)
+    places = aligner.places([" one", " two", " \x1c", " one"])
+    assert len(calls) == 1 and places.tolist() == [0, 1, 2, 0]
+    assert all(aligner.groups[:2])
