@@ -20,7 +20,8 @@ folded into one beforehand.
 Links are only needed between different groups, so the search runs twice: each
 band bucket's members are first compared with the bucket's smallest document;
 then only members that are still in different groups meet, in blocks of
-``BLOCK`` sketches.  No bucket is capped.  Texts and band keys are filtered where
+``BLOCK`` sketches.  There, full sets are compared within the block, so what
+leaves it follows its members and not their pairs.  No bucket is capped.  Texts and band keys are filtered where
 they are read, by a bitmap of fixed size, so only those of candidates are shuffled.
 """
 
@@ -44,7 +45,7 @@ BLOCK = 1024
 FILTER_BITS = 1 << 26
 
 _EMPTY = np.iinfo(np.uint64).max
-_SKETCH_SCHEMA = "id long, n_shingles long, digest binary, places binary, bands array<long>"
+_SKETCH_SCHEMA = "id long, n_shingles long, digest binary, places binary, short_bands binary, bands array<long>"
 
 
 def similarity_sketches(shingles: np.ndarray, first: np.ndarray, places: int = COORDINATES) -> np.ndarray:
@@ -97,6 +98,7 @@ def _sketching(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     "n_shingles": pa.array(sizes),
                     "digest": _binary_rows(digests),
                     "places": _binary_rows(_two_bits(sketches)),
+                    "short_bands": _binary_rows(bands.astype(np.uint32)),
                     "bands": pa.ListArray.from_arrays(
                         np.concatenate([[0], np.cumsum(filled * bands.shape[1])]).astype(np.int32),
                         to_signed(np.ascontiguousarray(bands[filled])).reshape(-1),
@@ -145,46 +147,99 @@ def _alike(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return keep
 
 
-def _across(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of alike sketches between different groups, within each block pair.
-
-    Rows arrive sorted by ``block``; those of one block are at most two times
-    ``BLOCK`` in expectation.  ``side`` is 0 for a block that meets itself.  A
-    pair is given once for each band that it shares.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block at a time, from rows that arrive sorted by ``block``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        blocks = batch.column("block").to_numpy()
+        cuts = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(blocks)], strict=True):
+            if waiting and waiting[-1].column("block")[0].as_py() != blocks[start]:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(start, stop - start))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+class _Block:
+    """Two blocks of a bucket that meet, or one that meets itself (``side`` 0).
+
+    They have at most two times ``BLOCK`` members in expectation.  Members that
+    also share an earlier band meet there, so each pair is looked at once.
     """
 
-    def pairs(block: pa.Table) -> pa.RecordBatch:
-        ids, groups = block.column("id").to_numpy(), block.column("component").to_numpy()
+    def __init__(self, block: pa.Table, least: float):
+        self.least = least
+        self.groups = block.column("component").to_numpy().copy()
+        self.places = _rows_of(block.column("places").combine_chunks(), np.uint64)
+        self.bands = _rows_of(block.column("short_bands").combine_chunks(), np.uint32)
+        self.earlier = block.column("number")[0].as_py()
         side = block.column("side").to_numpy()
-        places = _rows_of(block.column("places").combine_chunks(), np.uint64)
-        rows, columns = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
-        found_a, found_b = [], []
-        for i in rows:
-            others = columns if side[i] else columns[columns > i]
-            others = others[groups[others] != groups[i]]
-            alike = others[_agreement(places[others], places[i : i + 1]) >= least]
-            found_a.append(np.minimum(ids[i], ids[alike]))
-            found_b.append(np.maximum(ids[i], ids[alike]))
-        return pa.record_batch({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+        self.meets_itself = not side[0]
+        self.rows, self.columns = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
+
+    def partners(self, i: int) -> np.ndarray:
+        """Members of other groups whose sketches are like that of member ``i``, the most alike first."""
+        others = self.columns[self.columns > i] if self.meets_itself else self.columns
+        others = others[self.groups[others] != self.groups[i]]
+        agreement = _agreement(self.places[others], self.places[i : i + 1])
+        near = agreement >= self.least
+        others, agreement = others[near], agreement[near]
+        met = (self.bands[others, : self.earlier] == self.bands[i, : self.earlier]).any(axis=1)
+        return others[~met][np.argsort(-agreement[~met], kind="stable")]
+
+
+def _candidates(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the members of each block that have a partner in it."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            blocks = batch.column("block").to_numpy()
-            cuts = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
-            for start, stop in zip([0, *cuts], [*cuts, len(blocks)], strict=True):
-                if waiting and waiting[-1].column("block")[0].as_py() != blocks[start]:
-                    yield pairs(pa.Table.from_batches(waiting))
-                    waiting = []
-                waiting.append(batch.slice(start, stop - start))
-        if waiting:
-            yield pairs(pa.Table.from_batches(waiting))
+        for table in _blocks(batches):
+            block, found = _Block(table, least), np.zeros(len(table), bool)
+            for i in block.rows:
+                partners = block.partners(i)
+                found[partners] = True
+                found[i] |= len(partners) > 0
+            yield from table.filter(pa.array(found)).to_batches()
 
     return search
 
 
+def _linking(least: float, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the groups of each block, confirmed on full sets.
+
+    A link joins two groups, and members of one group are not compared any
+    more, so a block gives fewer links than it has members.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _blocks(batches):
+            block, ids, sets = _Block(table, least), table.column("id").to_numpy(), table.column("shingles")
+            found = []
+            for i in block.rows:
+                partners = block.partners(i)
+                while len(partners):
+                    j, partners = partners[0], partners[1:]
+                    if _linked(sets[int(i)], sets[int(j)], percent):
+                        found.append((ids[i], ids[j]))
+                        block.groups[block.groups == block.groups[j]] = block.groups[i]
+                        partners = partners[block.groups[partners] != block.groups[i]]
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+    return link
+
+
+def _linked(a: pa.Scalar, b: pa.Scalar, percent: int) -> bool:
+    """Whether two sorted sets of hashes share at least ``percent`` hundredths of their union."""
+    both = np.concatenate([np.frombuffer(side.as_buffer(), np.uint64) for side in (a, b)])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _shingling(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -198,13 +253,7 @@ def _shingling(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 def _confirming(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                left, right = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = np.concatenate([left, right])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
+            linked = [_linked(a, b, percent) for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return confirm
@@ -259,12 +308,12 @@ def near_duplicate_groups(
     )
     single = filled.join(copies, "id", "left_anti")
 
-    banded = single.select("id", F.explode("bands").alias("band"))
+    banded = single.select("id", F.posexplode("bands").alias("number", "band"))
     leaders = stored(
         banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     )
     buckets = stored(_among(banded, "band", leaders.select("band")).join(leaders, "band"))
-    places = stored(_among(sketched.select("id", "places"), "id", buckets.select("id")))
+    places = stored(_among(sketched.select("id", "places", "short_bands"), "id", buckets.select("id")))
 
     def side(name: str) -> DataFrame:
         return places.select(F.col("id").alias(name), F.col("places").alias(f"places_{name}"))
@@ -279,8 +328,7 @@ def near_duplicate_groups(
 
     stars = buckets.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     likely = stars.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike(least), "a long, b long")
-    compared = stored(likely)
-    links = confirmed(compared)
+    links = confirmed(stored(likely))
     groups = stored(connected_components(links))
 
     grouped = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -291,14 +339,16 @@ def near_duplicate_groups(
         .select("band")
     )
     blocks = _block_pairs(grouped.join(open_buckets, "band", "left_semi")).join(places, "id")
+    met = blocks.repartition("block").sortWithinPartitions("block")
+    candidates = stored(met.mapInArrow(_candidates(least), met.schema))
+    sets = _among(texts, "id", candidates.select("id")).mapInArrow(_shingling(words), "id long, shingles binary")
     crossing = (
-        blocks.repartition("block")
+        candidates.join(sets, "id")
+        .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(_across(least), "a long, b long")
-        .distinct()
-        .join(compared, ["a", "b"], "left_anti")
+        .mapInArrow(_linking(least, percent), "a long, b long")
     )
-    links = links.union(confirmed(stored(crossing)))
+    links = links.union(stored(crossing))
     edges = links.union(copies.select("folded_into", "id"))
     components = connected_components(edges)
     return (
@@ -318,9 +368,11 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)).alias("other"),
         "own",
         "band",
+        "number",
     ).select(
         "id",
         "component",
+        "number",
         F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
     )

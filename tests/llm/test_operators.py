@@ -82,6 +82,21 @@ def test_rows_of_wanted_keys_pass_the_bitmap(spark):
     assert near_duplicates._among(rows, "id", wanted.limit(0)).count() == 0
 
 
+def test_links_of_a_block_follow_its_members():
+    size, earlier = 50, 1
+    block = pa.table({
+        "id": np.arange(size), "component": np.arange(size), "number": np.full(size, earlier), "block": np.full(size, 7),
+        "side": np.zeros(size, np.int64), "places": [bytes(128)] * size, "shingles": [np.arange(9, dtype=np.uint64).tobytes()] * size,
+        "short_bands": [np.arange(i, i + 32, dtype=np.uint32).tobytes() for i in range(0, 32 * size, 32)],
+    })
+    batches = block.to_batches(max_chunksize=20)
+    members = list(near_duplicates._candidates(0.8)(iter(batches)))
+    assert sum(len(batch) for batch in members) == size
+    links = pa.Table.from_batches(near_duplicates._linking(0.8, 80)(iter(members)))
+    assert len(links) == size - 1
+    assert {*links["a"].to_pylist(), *links["b"].to_pylist()} == set(range(size))
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
