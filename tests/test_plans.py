@@ -64,7 +64,7 @@ def test_copies_of_lines_are_found_without_a_hash_table(spark, data_root, fn):
 LINE_PARTITIONS = re.compile(r"hashpartitioning\(sales_order_id#\d+L?, (\d+)\), REPARTITION")
 
 
-@pytest.mark.parametrize("fn", [analytics.monthly_cost_revenue_ratio, analytics.monthly_weighted_price])
+@pytest.mark.parametrize("fn", [analytics.monthly_cost_revenue_ratio, analytics.monthly_weighted_price, orders.ended_product_sales])
 def test_more_lines_go_to_more_tasks(spark, data_root, monkeypatch, fn):
     monkeypatch.setattr(lines, "LINES_PER_TASK", 50)
     rows = spark.read.parquet(f"{data_root}/sf0.001/sales_order_detail.parquet").count()
